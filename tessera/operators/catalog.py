@@ -68,20 +68,17 @@ def discover_images(files: DataFrame, max_images: int | None = None) -> DataFram
     """Converted images to process: OME-TIFF files if any exist, else OME-Zarr stores.
 
     Sorted by file name, then path; the first ``max_images`` are kept (None
-    or 0 keeps all).  The file listing is small (one row per file), so the
-    global ordering runs in one task.
+    or 0 keeps all).  Whether any OME-TIFF exists is one small check; the
+    listing has one row per file, so the global ranking is cheap.
     """
     name = last_segment(F.col("path"))
     paths = files.select("path").distinct().select("path", name.alias("name"))
     tif = paths.filter(F.col("name").rlike(r"\.ome\.tiff?$") & ~F.col("name").startswith("."))
     zarr = paths.filter(F.col("name").endswith(".ome.zarr") & ~F.col("name").startswith("."))
-    n_tif = tif.agg(F.count(F.lit(1)).alias("n_tif"))
-    cand = (
-        tif.withColumn("format", F.lit("ome-tiff"))
-        .unionByName(zarr.withColumn("format", F.lit("ome-zarr")))
-        .crossJoin(F.broadcast(n_tif))
-        .filter((F.col("format") == "ome-tiff") | (F.col("n_tif") == 0))
-    )
+    if tif.limit(1).count() > 0:
+        cand = tif.withColumn("format", F.lit("ome-tiff"))
+    else:
+        cand = zarr.withColumn("format", F.lit("ome-zarr"))
     rank = F.row_number().over(Window.orderBy("name", "path"))
     out = cand.select(
         F.regexp_replace("name", r"\.ome\.(tiff?|zarr)$", "").alias("image_id"),
@@ -230,13 +227,13 @@ def organize_groups(files: DataFrame, sheet: DataFrame, root: str = "/lab/conver
         nested.select("path", F.lit(None).cast("string").alias("subfolder"), F.lit(None).cast("string").alias("target"),
                       F.lit("nested").alias("problem"))
     )
-    n_problems = problems.agg(F.count(F.lit(1)).alias("_np"))
-    ok = checked.select(
+    if problems.limit(1).count() > 0:
+        return problems
+    return checked.select(
         "path", "subfolder",
         F.concat(F.lit(root + "/"), F.col("subfolder"), F.lit("/"), F.col("name")).alias("target"),
         F.lit(None).cast("string").alias("problem"),
-    ).crossJoin(F.broadcast(n_problems)).filter(F.col("_np") == 0).drop("_np")
-    return problems.unionByName(ok)
+    )
 
 
 def assign_groups(files: DataFrame, sheet: DataFrame, root: str = "/lab/converted") -> DataFrame:

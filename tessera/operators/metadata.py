@@ -49,6 +49,16 @@ def ome_channels(headers: DataFrame) -> DataFrame:
     )
 
 
+def pixel_size_x(headers: DataFrame) -> DataFrame:
+    """PhysicalSizeX of the first image and its unit (micrometre spelling repaired)."""
+    p = F.col("_pixels")
+    return _with_pixels(headers).select(
+        "image_id",
+        ome.double_attribute(p, "PhysicalSizeX").alias("pixel_um"),
+        ome.attribute(p, "PhysicalSizeXUnit").alias("pixel_unit"),
+    )
+
+
 def channel_count(headers: DataFrame) -> DataFrame:
     """Number of ``Channel`` elements of the first image, null without metadata."""
     return _with_pixels(headers).select(

@@ -89,21 +89,24 @@ def contrast_limits(tiles: DataFrame, grid: DataFrame, low: float = 0.01, high:
 
 
 def contrast_limits_approx(tiles: DataFrame, grid: DataFrame, low: float = 0.01, high: float = 0.995,
-                           t: int = 0, z: int = 0, k: int = 4096) -> DataFrame:
-    """Approximate display range from mergeable KLL quantile sketches.
-
-    Sketches are built per chunk partition and merged per channel, so no
-    value list is ever gathered.  Zeros of absent chunks sit at the bottom
-    of the order, so the wanted rank is shifted past them before the
-    sketch is asked.  Results are values that occur in the plane.
+                           t: int = 0, z: int = 0, steps: int = 1000, accuracy: int = 100000) -> DataFrame:
+    """Approximate display range from mergeable percentile sketches.
+
+    Per channel one sketch of the decoded values is built with partial
+    aggregation (no value list is gathered) and read at ``steps + 1`` evenly
+    spaced fractions.  Zeros of absent chunks sit at the bottom of the
+    order, so the wanted rank is first shifted past them; the nearest grid
+    fraction then stands for the shifted rank.  Results are values that
+    occur in the plane, within about ``1/steps`` of the exact rank.
     """
     sel = tiles.filter((F.col("level") == 0) & (F.col("t") == t) & (F.col("z") == z) & F.col("px").isNotNull())
     g = plane_totals(grid.filter((F.col("level") == 0) & (F.col("t") == t) & (F.col("z") == z)))
+    fractions = [i / steps for i in range(steps + 1)]
     sk = (
         sel.select("image_id", "c", F.explode("px").alias("v"))
         .groupBy("image_id", "c")
         .agg(
-            F.kll_sketch_agg_bigint(F.col("v").cast("long"), F.lit(k)).alias("sk"),
+            F.percentile_approx("v", fractions, accuracy).alias("q"),
             F.count(F.lit(1)).alias("m"),
             F.max("v").alias("vmax"),
         )
@@ -115,10 +118,8 @@ def contrast_limits_approx(tiles: DataFrame, grid: DataFrame, low: float = 0.01,
     def at(p: float) -> Column:
         rank = F.lit(p) * (F.col("n_total") - 1)
         shifted = (rank - zeros) / F.greatest(m - 1, F.lit(1))
-        q = F.least(F.greatest(shifted, F.lit(0.0)), F.lit(1.0))
-        return F.when(rank < zeros, F.lit(0.0)).otherwise(
-            F.kll_sketch_get_quantile_bigint(F.col("sk"), q).cast("double")
-        )
+        idx = F.round(F.least(F.greatest(shifted, F.lit(0.0)), F.lit(1.0)) * steps).cast("int")
+        return F.when(rank < zeros, F.lit(0.0)).otherwise(F.element_at(F.col("q"), idx + 1).cast("double"))
 
     all_zero = F.coalesce(F.col("vmax"), F.lit(0)) == 0
     return j.select(
@@ -189,23 +190,26 @@ def minmax(tiles: DataFrame, group: list[str]) -> DataFrame:
     )
 
 
-def rescale_minmax(tiles: DataFrame, scope: str = "channel") -> DataFrame:
+def rescale_minmax(tiles: DataFrame, scope: str = "channel", limits_from: DataFrame | None = None) -> DataFrame:
     """Stretch the observed range onto 0..65535: trunc((v-lo)/(hi-lo)*65535); unchanged when lo = hi.
 
     ``scope='channel'`` takes lo and hi per slide and channel over all t and
-    z of level 0; ``scope='tile'`` per chunk.
+    z of level 0 (of ``limits_from`` when given: minimum and maximum do not
+    change with repeated chunks, so the raw table serves); ``scope='tile'``
+    per chunk.
     """
     if scope == "tile":
         lo = F.array_min("px")
         hi = F.array_max("px")
         src = tiles
     elif scope == "channel":
-        src = tiles.join(minmax(tiles.filter(F.col("level") == 0), ["image_id", "c"]), ["image_id", "c"], "left")
+        base = tiles if limits_from is None else limits_from
+        src = tiles.join(minmax(base.filter(F.col("level") == 0), ["image_id", "c"]), ["image_id", "c"], "left")
         lo, hi = F.col("lo"), F.col("hi")
     else:
         raise ValueError(f"unknown scope {scope!r}; use 'channel' or 'tile'")
     flat = lo == hi
     px = F.when(F.col("px").isNull() | lo.isNull() | flat, F.col("px")).otherwise(
-        F.transform("px", lambda v: F.floor((v - lo) / (hi - lo) * 65535).cast("int"))
+        F.transform("px", lambda v: F.floor((v - lo).cast("double") / (hi - lo).cast("double") * 65535).cast("int"))
     )
     return src.select(*KEY, *GEOMETRY, px.alias("px"))

@@ -58,6 +58,20 @@ class Collection:
             F.col("chunk_w").cast("int").alias("chunk_w"),
         )
 
+    @cached_property
+    def slide_grid(self) -> DataFrame:
+        """image_id, chunk_h, chunk_w: the declared chunk size, else the largest level-0 chunk seen."""
+        seen = (
+            self.tiles.filter(F.col("level") == 0)
+            .groupBy("image_id")
+            .agg(F.max("h").alias("max_h"), F.max("w").alias("max_w"))
+        )
+        return seen.join(self.headers.select("image_id", "chunk_h", "chunk_w"), "image_id", "left").select(
+            "image_id",
+            F.coalesce("chunk_h", "max_h").cast("int").alias("chunk_h"),
+            F.coalesce("chunk_w", "max_w").cast("int").alias("chunk_w"),
+        )
+
     @cached_property
     def planes(self) -> DataFrame:
         """Level-0 planes (image_id, t, c, z) present in the chunks."""
