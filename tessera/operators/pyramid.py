@@ -52,7 +52,8 @@ def block_sums(a: np.ndarray, y0: int, x0: int, f: int):
     return by0, bx0, sums
 
 
-def _block_fn(levels: list[tuple[int, int]]):
+def _block_fn(levels: list[tuple[int, int]] | None):
+    """Block sums per chunk; with ``levels`` None each row's own ``_level`` and ``_factor`` are used."""
     def fn(batches):
         for batch in batches:
             cols = {n: batch.column(n) for n in batch.schema.names}
@@ -62,11 +63,15 @@ def _block_fn(levels: list[tuple[int, int]]):
             valid = px.is_valid().to_numpy(zero_copy_only=False)
             plane = {n: cols[n].to_pylist() for n in PLANE}
             geo = {n: cols[n].to_numpy() for n in ("y0", "x0", "h", "w", "sid")}
+            if levels is None:
+                own_level = cols["_level"].to_numpy()
+                own_factor = cols["_factor"].to_numpy()
             out = {n: [] for n in _ARROW_PIECE_SCHEMA.names}
             for i in np.flatnonzero(valid):
                 h, w = int(geo["h"][i]), int(geo["w"][i])
                 a = flat[offsets[i]:offsets[i + 1]].astype(np.int64).reshape(h, w)
-                for level, f in levels:
+                todo = levels if levels is not None else [(int(own_level[i]), int(own_factor[i]))]
+                for level, f in todo:
                     by0, bx0, sums = block_sums(a, int(geo["y0"][i]), int(geo["x0"][i]), f)
                     for n in PLANE:
                         out[n].append(plane[n][i])
@@ -90,6 +95,15 @@ def block_pieces(tiles: DataFrame, levels: list[tuple[int, int]]) -> DataFrame:
     return src.mapInArrow(_block_fn(levels), _PIECE_SCHEMA)
 
 
+def block_pieces_per_row(tiles: DataFrame, level: str, factor: str) -> DataFrame:
+    """Partial block sums of every chunk at its own output ``level`` and ``factor`` columns."""
+    src = tiles.select(
+        *PLANE, "y0", "x0", "h", "w", "px", source_id(F.col("c"), F.col("ty"), F.col("tx")).alias("sid"),
+        F.col(level).cast("int").alias("_level"), F.col(factor).cast("int").alias("_factor"),
+    ).filter(F.col("px").isNotNull())
+    return src.mapInArrow(_block_fn(None), _PIECE_SCHEMA)
+
+
 def level_grid(grid: DataFrame, level: int, factor: int, mode: str) -> DataFrame:
     """The output grid of ``level``: sides floor (trim) or ceil (pad) of n / factor."""
     if mode == "trim":

@@ -238,3 +238,14 @@ def save_annotations(current: DataFrame, stored: DataFrame) -> DataFrame:
         *REGION_COLUMNS, F.lit("keep").alias("action")
     )
     return synced.unionByName(untouched)
+
+
+def output_paths(boxes: DataFrame, names: DataFrame, flatten: bool = True) -> DataFrame:
+    """Output file of every crop: '<name>_<region_id>.ome.tiff', or '<name>/<region_id>.ome.tiff'.
+
+    ``names``: image_id, name (one output name per slide).
+    """
+    j = boxes.select("image_id", "region_id").join(names.select("image_id", "name"), "image_id", "left")
+    name = F.coalesce(F.col("name"), F.col("image_id"))
+    sep = "_" if flatten else "/"
+    return j.select("image_id", "region_id", F.concat(name, F.lit(sep), F.col("region_id"), F.lit(".ome.tiff")).alias("out_path"))
