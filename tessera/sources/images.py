@@ -115,3 +115,39 @@ def write_png(images: DataFrame, out_root: str) -> int:
 
     res = images.select("image_id", "size_y", "size_x", "rgb").mapInArrow(fn, "n long").agg(F.sum("n")).first()[0]
     return int(res or 0)
+
+
+def write_png_files(images: DataFrame, out_root: str) -> DataFrame:
+    """Write one PNG per row (image_id, size_y, size_x, rgb packed) as ``<out_root>/<image_id>.png``.
+
+    Runs once, when called; returns image_id, path, n_bytes, size_y,
+    size_x of every written file, kept as Parquet under ``out_root``.
+    """
+    from tessera.sources.files import materialize
+
+    root = out_root.rstrip("/")
+    schema = pa.schema([pa.field("image_id", pa.string()), pa.field("path", pa.string()),
+                        pa.field("n_bytes", pa.int64()), pa.field("size_y", pa.int32()), pa.field("size_x", pa.int32())])
+
+    def fn(batches):
+        for batch in batches:
+            out = {n: [] for n in schema.names}
+            ids = batch.column("image_id").to_pylist()
+            ys = batch.column("size_y").to_pylist()
+            xs = batch.column("size_x").to_pylist()
+            rgbs = batch.column("rgb")
+            for i, image_id in enumerate(ids):
+                vals = rgbs[i].values
+                if vals is None or ys[i] is None:
+                    continue
+                packed = vals.to_numpy(zero_copy_only=False).reshape(ys[i], xs[i])
+                data = png_bytes(unpack_rgb(packed))
+                path = f"{root}/{image_id}.png"
+                write_bytes(path, data)
+                for n, v in zip(schema.names, (image_id, path, len(data), ys[i], xs[i])):
+                    out[n].append(v)
+            yield pa.RecordBatch.from_pydict(out, schema=schema)
+
+    written = images.select("image_id", "size_y", "size_x", "rgb").mapInArrow(
+        fn, "image_id string, path string, n_bytes long, size_y int, size_x int")
+    return materialize(written, f"{root}/_written")
