@@ -94,14 +94,17 @@ def crop_id(image_id: Column, region_id: Column) -> Column:
     return F.concat(image_id, F.lit("_"), region_id)
 
 
-def crop_regions(tiles: DataFrame, boxes: DataFrame, slide_grid: DataFrame, planes: DataFrame) -> DataFrame:
+def crop_regions(tiles: DataFrame, boxes: DataFrame, slide_grid: DataFrame, planes: DataFrame,
+                 whole: bool = False) -> DataFrame:
     """Cut every box out of level 0 of its slide, at all t, c and z, as new tiled images.
 
     ``boxes``: clamped regions.  ``slide_grid``: image_id, chunk_h, chunk_w
     (the slide's chunk grid, also used for the crops).  ``planes``: the
     level-0 planes (image_id, t, c, z) present per slide.  Boxes are
     exploded into the source chunk positions they cover and equi-joined with
-    the chunks, so each chunk meets only the boxes that overlap it.
+    the chunks, so each chunk meets only the boxes that overlap it.  With
+    ``whole`` each crop plane is one chunk (for small windows); parts of a
+    box outside the slide are zeros.
     """
     b = boxes.join(slide_grid.select("image_id", "chunk_h", "chunk_w"), "image_id")
     cover = (
@@ -136,11 +139,11 @@ def crop_regions(tiles: DataFrame, boxes: DataFrame, slide_grid: DataFrame, plan
         vals.cast("array<bigint>").alias("vals"),
         source_id(F.col("c"), F.col("ty"), F.col("tx")).alias("sid"),
     )
-    grid = crop_grid(boxes, slide_grid, planes)
+    grid = crop_grid(boxes, slide_grid, planes, whole)
     return place(pieces, grid)
 
 
-def crop_grid(boxes: DataFrame, slide_grid: DataFrame, planes: DataFrame) -> DataFrame:
+def crop_grid(boxes: DataFrame, slide_grid: DataFrame, planes: DataFrame, whole: bool = False) -> DataFrame:
     """The level-0 planes of every crop: PLANE, size_y, size_x, chunk_h, chunk_w."""
     b = boxes.join(slide_grid.select("image_id", "chunk_h", "chunk_w"), "image_id")
     return b.join(planes.select("image_id", "t", "c", "z"), "image_id").select(
@@ -151,8 +154,8 @@ def crop_grid(boxes: DataFrame, slide_grid: DataFrame, planes: DataFrame) -> Dat
         "z",
         (F.col("ymax") - F.col("ymin")).alias("size_y"),
         (F.col("xmax") - F.col("xmin")).alias("size_x"),
-        "chunk_h",
-        "chunk_w",
+        (F.col("ymax") - F.col("ymin")).alias("chunk_h") if whole else F.col("chunk_h"),
+        (F.col("xmax") - F.col("xmin")).alias("chunk_w") if whole else F.col("chunk_w"),
     )
 
 

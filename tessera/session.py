@@ -51,6 +51,22 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
 
 
+def checkpointed(df):
+    """``df`` computed once and stored in the session's checkpoint folder, its lineage cut.
+
+    The folder is the cluster's ``spark.checkpoint.dir`` when set; only
+    when none is set (local runs) is a local one made (see ``work_dir``).
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        base = spark.conf.get("spark.checkpoint.dir", None)
+        if base:
+            spark.sparkContext.setCheckpointDir(base)
+        else:
+            work_dir(spark, "checkpoint")
+    return df.checkpoint(eager=True)
+
+
 def _count():
     n = 0
     while True:
