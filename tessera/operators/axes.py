@@ -63,8 +63,8 @@ def normalize_axes(blocks: DataFrame) -> DataFrame:
         *[dims[k][1].alias(f"_s{k}") for k in "TCZYX"],
     )
     for k in ("t", "c", "z"):
-        b = b.withColumn(k, F.explode(F.sequence(F.lit(0), F.col(f"_n{k.upper()}") - 1)))
-    base = F.col("t").cast("long") * F.col("_sT") + F.col("c") * F.col("_sC") + F.col("z") * F.col("_sZ")
+        b = b.withColumn(f"_{k}", F.explode(F.sequence(F.lit(0), F.col(f"_n{k.upper()}") - 1)))
+    base = F.col("_t").cast("long") * F.col("_sT") + F.col("_c") * F.col("_sC") + F.col("_z") * F.col("_sZ")
     h, w = F.col("_nY"), F.col("_nX")
     px = F.transform(
         F.sequence(F.lit(0), h * w - 1),
@@ -74,7 +74,7 @@ def normalize_axes(blocks: DataFrame) -> DataFrame:
         ),
     )
     return b.select(
-        "image_id", "level", (F.col("t") + F.col("t0")).alias("t"), (F.col("c") + F.col("c0")).alias("c"),
-        (F.col("z") + F.col("z0")).alias("z"), "ty", "tx", "y0", "x0",
+        "image_id", "level", (F.col("_t") + F.col("t0")).alias("t"), (F.col("_c") + F.col("c0")).alias("c"),
+        (F.col("_z") + F.col("z0")).alias("z"), "ty", "tx", "y0", "x0",
         h.cast("int").alias("h"), w.cast("int").alias("w"), px.alias("px"),
     ).select(*TILE_COLUMNS)
