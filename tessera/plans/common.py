@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import chunks, metadata, regions, reports
-from tessera.session import ship_package
+from tessera.session import checkpointed, ship_package
 from tessera.sources.tables import read_table
 
 
@@ -37,9 +37,9 @@ class Collection:
 
     @cached_property
     def grid(self) -> DataFrame:
-        """Per plane present in the chunks: size_y, size_x, chunk_h, chunk_w."""
-        return chunks.plane_geometry(self.tiles.select("image_id", "level", "t", "c", "z", "y0", "x0", "h", "w"),
-                                     self.headers)
+        """Per plane present in the chunks: size_y, size_x, chunk_h, chunk_w (computed once per collection)."""
+        return checkpointed(chunks.plane_geometry(self.tiles.select("image_id", "level", "t", "c", "z", "y0", "x0", "h", "w"),
+                                                 self.headers))
 
     @cached_property
     def slide_sizes(self) -> DataFrame:
@@ -50,13 +50,13 @@ class Collection:
             .agg(F.max(F.col("y0") + F.col("h")).alias("ext_y"), F.max(F.col("x0") + F.col("w")).alias("ext_x"))
         )
         g = chunks.slide_geometry(self.headers).join(ext, "image_id", "left")
-        return g.select(
+        return checkpointed(g.select(
             "image_id",
             F.coalesce("xml_size_y", "ext_y").cast("int").alias("size_y"),
             F.coalesce("xml_size_x", "ext_x").cast("int").alias("size_x"),
             F.col("chunk_h").cast("int").alias("chunk_h"),
             F.col("chunk_w").cast("int").alias("chunk_w"),
-        )
+        ))
 
     @cached_property
     def slide_grid(self) -> DataFrame:
@@ -83,8 +83,8 @@ class Collection:
 
     @cached_property
     def boxes(self) -> DataFrame:
-        """Regions clamped to their slide, empty ones dropped."""
-        return regions.clamp_regions(self.regions, self.slide_sizes)
+        """Regions clamped to their slide, empty ones dropped (computed once per collection)."""
+        return checkpointed(regions.clamp_regions(self.regions, self.slide_sizes))
 
     @cached_property
     def images(self) -> DataFrame:
