@@ -96,9 +96,14 @@ def block_pieces(tiles: DataFrame, levels: list[tuple[int, int]]) -> DataFrame:
 
 
 def block_pieces_per_row(tiles: DataFrame, level: str, factor: str) -> DataFrame:
-    """Partial block sums of every chunk at its own output ``level`` and ``factor`` columns."""
+    """Partial block sums of every chunk at its own output ``level`` and ``factor`` columns.
+
+    Rows may carry their own ``sid`` (pieces cut from chunks); otherwise it
+    is the chunk's position.
+    """
+    sid = F.col("sid") if "sid" in tiles.columns else source_id(F.col("c"), F.col("ty"), F.col("tx"))
     src = tiles.select(
-        *PLANE, "y0", "x0", "h", "w", "px", source_id(F.col("c"), F.col("ty"), F.col("tx")).alias("sid"),
+        *PLANE, "y0", "x0", "h", "w", "px", sid.alias("sid"),
         F.col(level).cast("int").alias("_level"), F.col(factor).cast("int").alias("_factor"),
     ).filter(F.col("px").isNotNull())
     return src.mapInArrow(_block_fn(None), _PIECE_SCHEMA)

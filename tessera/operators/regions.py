@@ -106,6 +106,16 @@ def crop_regions(tiles: DataFrame, boxes: DataFrame, slide_grid: DataFrame, plan
     ``whole`` each crop plane is one chunk (for small windows); parts of a
     box outside the slide are zeros.
     """
+    return place(crop_pieces(tiles, boxes, slide_grid), crop_grid(boxes, slide_grid, planes, whole))
+
+
+def crop_pieces(tiles: DataFrame, boxes: DataFrame, slide_grid: DataFrame) -> DataFrame:
+    """The parts of level-0 chunks inside each box, in the box's coordinates, before placement.
+
+    Columns: PLANE (image_id = '<slide>_<region_id>'), oy, ox, oh, ow,
+    vals (row-major) and sid (the source chunk, so copies can be told
+    apart).  Pieces of one crop never overlap except as copies.
+    """
     b = boxes.join(slide_grid.select("image_id", "chunk_h", "chunk_w"), "image_id")
     cover = (
         b.withColumn("ty", F.explode(F.sequence(F.floor(F.col("ymin") / F.col("chunk_h")).cast("int"),
@@ -139,8 +149,7 @@ def crop_regions(tiles: DataFrame, boxes: DataFrame, slide_grid: DataFrame, plan
         vals.cast("array<bigint>").alias("vals"),
         source_id(F.col("c"), F.col("ty"), F.col("tx")).alias("sid"),
     )
-    grid = crop_grid(boxes, slide_grid, planes, whole)
-    return place(pieces, grid)
+    return pieces
 
 
 def crop_grid(boxes: DataFrame, slide_grid: DataFrame, planes: DataFrame, whole: bool = False) -> DataFrame:
