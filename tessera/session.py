@@ -8,8 +8,17 @@ import tempfile
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "tessera") -> SparkSession:
-    """A local session tuned for wide pixel rows (small Arrow and Parquet batches)."""
+def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "tessera",
+                  rows_per_batch: int = 64) -> SparkSession:
+    """A local session tuned for wide pixel rows (small Arrow and Parquet batches).
+
+    One chunk row holds up to chunk_h x chunk_w pixels (4 MB for 1024 x 1024
+    int32), so Arrow and Parquet batches are kept to ``rows_per_batch`` rows;
+    on a cluster with 1024-pixel chunks use about 16, and size
+    ``spark.sql.shuffle.partitions`` to the pixel volume (about one
+    partition per 128-256 MB of chunks; adaptive execution coalesces
+    small ones and splits skewed ones).
+    """
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -22,8 +31,8 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "tes
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        .config("spark.sql.execution.arrow.maxRecordsPerBatch", "256")
-        .config("spark.sql.parquet.columnarReaderBatchSize", "1024")
+        .config("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows_per_batch))
+        .config("spark.sql.parquet.columnarReaderBatchSize", str(max(rows_per_batch, 256)))
         .getOrCreate()
     )
 
