@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 
 def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "tessera",
-                  rows_per_batch: int = 64) -> SparkSession:
+                  rows_per_batch: int = 256) -> SparkSession:
     """A local session tuned for wide pixel rows (small Arrow and Parquet batches).
 
     One chunk row holds up to chunk_h x chunk_w pixels (4 MB for 1024 x 1024
@@ -32,7 +32,7 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "tes
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows_per_batch))
-        .config("spark.sql.parquet.columnarReaderBatchSize", str(max(rows_per_batch, 256)))
+        .config("spark.sql.parquet.columnarReaderBatchSize", str(max(rows_per_batch, 1024)))
         .getOrCreate()
     )
 
