@@ -167,3 +167,31 @@ def test_normalize_axes_rejects_unknown_layout(spark):
                                "shape array<int>, values array<int>")
     with pytest.raises(Exception, match="unsupported axis layout"):
         axes.normalize_axes(df).collect()
+
+
+def test_ome_xml_from_stores_and_files(spark, tmp_path):
+    from tessera.operators import metadata
+    from tessera.sources import ome_xml
+
+    # A made-up OME-XML for the test, with the mis-decoded micrometre sign.
+    xml = ('<OME><Image ID="Image:0"><Pixels SizeX="130" SizeY="75" SizeC="2" SizeZ="1" SizeT="1" Type="uint16" '
+           'PhysicalSizeX="0.5" PhysicalSizeXUnit="Âµm"><Channel Name="DAPI" EmissionWavelength="461"/>'
+           '<Channel Name="FITC"/></Pixels></Image></OME>')
+    tiles = tiles_df(spark, _rows())
+    stores = spark.createDataFrame([("s1", str(tmp_path / "s1.ome.zarr"), xml, 1, 2, 1)],
+                                   "image_id string, store_path string, ome_xml string, size_t int, size_c int, size_z int")
+    zarr.write_zarr_stores(tiles.filter(F.col("image_id") == "s1"), stores, str(tmp_path / "_scratch"))
+    files = spark.createDataFrame([("s1", str(tmp_path / "t1.ome.tiff"), xml, "XYCZT", 1, 2, 1)],
+                                  "image_id string, out_path string, description string, dimension_order string, "
+                                  "size_t int, size_c int, size_z int")
+    tiff.write_tiff_files(tiles.filter(F.col("image_id") == "s1"), files, str(tmp_path / "_parts"))
+    items = spark.createDataFrame(
+        [("z", str(tmp_path / "s1.ome.zarr"), "ome-zarr"), ("t", str(tmp_path / "t1.ome.tiff"), "ome-tiff"),
+         ("gone", str(tmp_path / "gone.ome.zarr"), "ome-zarr")], "image_id string, path string, format string")
+    got = {r.image_id: r.ome_xml for r in ome_xml.read_ome_xml(items).collect()}
+    assert got["gone"] is None
+    assert got["z"] == got["t"] == xml.replace("Âµm", "µm")
+    imgs = {r.image_id: r for r in metadata.ome_images(ome_xml.read_ome_xml(items)).collect()}
+    assert (imgs["z"].size_y, imgs["z"].size_x, imgs["z"].physical_unit) == (75, 130, "µm")
+    chans = sorted((r.image_id, r.c, r.name, r.emission_nm) for r in metadata.ome_channels(ome_xml.read_ome_xml(items)).collect())
+    assert chans == [("t", 0, "DAPI", 461.0), ("t", 1, "FITC", None), ("z", 0, "DAPI", 461.0), ("z", 1, "FITC", None)]
