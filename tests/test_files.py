@@ -195,3 +195,23 @@ def test_ome_xml_from_stores_and_files(spark, tmp_path):
     assert (imgs["z"].size_y, imgs["z"].size_x, imgs["z"].physical_unit) == (75, 130, "µm")
     chans = sorted((r.image_id, r.c, r.name, r.emission_nm) for r in metadata.ome_channels(ome_xml.read_ome_xml(items)).collect())
     assert chans == [("t", 0, "DAPI", 461.0), ("t", 1, "FITC", None), ("z", 0, "DAPI", 461.0), ("z", 1, "FITC", None)]
+
+
+def test_read_ome_tiff_clamps_level(spark, tmp_path):
+    from tessera.plans import io
+
+    p0, _ = _planes()
+    lvl1 = p0[::2, ::2][:37, :65]
+    rows = tile_rows("s1", p0, 48, 64) + tile_rows("s1", lvl1, 48, 64, level=1)
+    tiles = tiles_df(spark, rows)
+    files = spark.createDataFrame([("s1", str(tmp_path / "s1.ome.tiff"), None, "XYCZT", 1, 1, 1)],
+                                  "image_id string, out_path string, description string, dimension_order string, "
+                                  "size_t int, size_c int, size_z int")
+    written = tiff.write_tiff_files(tiles, files, str(tmp_path / "_parts"))
+    for asked, level, plane in ((0, 0, p0), (1, 1, lvl1), (5, 1, lvl1)):
+        back = io.read_ome_tiff(written.select("image_id", "path"), asked).collect()
+        assert {r.level for r in back} == {level}
+        out = np.zeros_like(plane)
+        for r in back:
+            out[r.y0:r.y0 + r.h, r.x0:r.x0 + r.w] = np.asarray(r.px).reshape(r.h, r.w)
+        assert np.array_equal(out, plane)
