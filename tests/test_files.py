@@ -215,3 +215,31 @@ def test_read_ome_tiff_clamps_level(spark, tmp_path):
         for r in back:
             out[r.y0:r.y0 + r.h, r.x0:r.x0 + r.w] = np.asarray(r.px).reshape(r.h, r.w)
         assert np.array_equal(out, plane)
+
+
+def test_exported_crops_read_back_as_the_crops(spark, data_dir, tmp_path):
+    from tessera.plans import export, io, regions
+
+    root = os.path.join(data_dir, "sf0.001")
+    rows = export.export_crops(spark, root, out_root=str(tmp_path / "crops")).collect()
+    assert rows
+    files = spark.createDataFrame(
+        [(f"{r.image_id}_{r.region_id}", str(tmp_path / "crops" / r.out_path)) for r in rows],
+        "image_id string, path string")
+    back = io.read_ome_tiff(files, 0)
+    crops = regions.crop_regions(spark, root)
+
+    def planes(df):
+        out = {}
+        for r in df.collect():
+            key = (r.image_id, r.t, r.c, r.z)
+            for i, v in enumerate(r.px):
+                if v:
+                    out[(key, r.y0 + i // r.w, r.x0 + i % r.w)] = v
+        return out
+
+    assert planes(back) == planes(crops)
+    levels = {r.image_id: r.num_levels for r in rows}
+    index = tiff.tiff_index(files).groupBy("image_id").agg(F.max("level").alias("deepest")).collect()
+    assert all(r.deepest == levels[r.image_id.rsplit("_region_", 1)[0]] - 1 for r in index
+               if r.image_id.rsplit("_region_", 1)[0] in levels)
