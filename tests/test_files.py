@@ -243,3 +243,19 @@ def test_exported_crops_read_back_as_the_crops(spark, data_dir, tmp_path):
     index = tiff.tiff_index(files).groupBy("image_id").agg(F.max("level").alias("deepest")).collect()
     assert all(r.deepest == levels[r.image_id.rsplit("_region_", 1)[0]] - 1 for r in index
                if r.image_id.rsplit("_region_", 1)[0] in levels)
+
+
+def test_plain_tiff_of_a_channel_stack(spark, data_dir):
+    from tessera.operators.chunks import distinct_chunks
+    from tessera.plans import io
+    from tessera.plans.common import Collection
+
+    root = os.path.join(data_dir, "sf0.001")
+    written = io.write_tiff(spark, root, stack=True)
+    index = tiff.tiff_index(written.select("image_id", "path"))
+    assert index.filter(F.col("description").isNotNull()).count() == 0
+    n_c = {r.image_id: r.n for r in written.join(
+        distinct_chunks(Collection(spark, root).tiles).groupBy("image_id").agg(
+            (F.max("c") + 1).alias("n")), "image_id").collect()}
+    pages = {r.image_id: r.n for r in index.groupBy("image_id").agg(F.countDistinct("page").alias("n")).collect()}
+    assert pages == n_c
