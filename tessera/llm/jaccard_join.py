@@ -1,7 +1,7 @@
 """Groups of near-duplicate documents: an exact Jaccard join on word shingles with signature trees.
 
 Documents with equal shingle sets are one from the start.  The others meet in groups that share the
-least shingle under one of several hash orders.  Inside a group a signature tree holds, for each
+least shingles under two hash orders, for one of several such pairs.  Inside a group a signature tree holds, for each
 node, the OR of its documents' token bitmaps and their range of sizes; two nodes are compared further
 only while their largest possible overlap reaches the similarity and they aren't yet connected.
 Every link is decided on the whole shingle sets.
@@ -22,10 +22,10 @@ from tessera.llm.components import components
 from tessera.llm.words import SPACED, chunks, words_of
 from tessera.session import checkpointed, ship_package, work_dir
 
-#: Hash orders in which two documents can meet.  At a similarity of 0.75 two documents miss each
-#: other in all of them once in 16 million pairs, and less often the more alike they are.
-ORDERS = 12
-#: Orders used first; most groups are connected after them and need no second look.
+#: Pairs of hash orders in which two documents can meet.  At a similarity of 0.75 two documents miss
+#: each other in all of them once in 15 million pairs, and less often the more alike they are.
+ORDERS = 20
+#: Pairs of orders used first; most groups are connected after them and need no second look.
 FIRST_ORDERS = 3
 #: Shingles that a task compares at once (8 bytes each); a larger group is split into blocks.
 BLOCK_SHINGLES = 4_000_000
@@ -33,7 +33,7 @@ BLOCK_SHINGLES = 4_000_000
 SIGNATURE_BITS, LEAF = 4096, 16
 
 _RNG = np.random.default_rng(7)
-_FACTORS = _RNG.integers(1 << 62, 1 << 63, ORDERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_FACTORS = _RNG.integers(1 << 62, 1 << 63, (ORDERS, 2), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -67,7 +67,7 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 
 def _sketches(length: int):
-    """For ``mapInArrow``: id, n, the fingerprint of the shingle set, and its least hash in every order."""
+    """For ``mapInArrow``: id, n, the fingerprint of the shingle set, and its least hashes in every pair of orders."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text"):
@@ -78,8 +78,8 @@ def _sketches(length: int):
             if full.any():
                 joined = np.concatenate(sets)
                 first = np.cumsum(sizes)[full] - sizes[full]
-                for k, factor in enumerate(_FACTORS):
-                    least[full, k] = np.minimum.reduceat(joined * factor, first)
+                for k, (one, two) in enumerate(_FACTORS):
+                    least[full, k] = _mixed(np.minimum.reduceat(joined * one, first)) + np.minimum.reduceat(joined * two, first)
             offsets = pa.array(np.arange(len(sets) + 1, dtype=np.int32) * ORDERS)
             yield pa.RecordBatch.from_arrays([
                 chunk.column("id"), pa.array(sizes),
