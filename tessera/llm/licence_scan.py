@@ -11,9 +11,11 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import checkpointed
+
 #: The notices by which licences are declared, by family.
 TEMPLATES = {
     "Apache": ["Licensed under the Apache License, Version 2.0.",
@@ -46,14 +48,13 @@ CONFIRMED = 0.7
 BUCKETS = 1 << 14
 
 
-def n_grams(text: Column) -> Column:
-    """Words of a text in lower case, and its pairs of neighbouring words."""
-    words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+(?:[.-][\p{L}\p{N}]+)*"), F.lit(0))
-    return F.concat(words, _pairs(words))
-
-
-def _pairs(words: Column) -> Column:
-    return F.filter(F.zip_with(words, F.slice(words, F.lit(2), F.greatest(F.size(words), F.lit(1))), lambda a, b: F.concat_ws(" ", a, b)), lambda x: x.contains(" "))
+def with_grams(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``grams``: the words of ``paragraph`` in lower case, and its pairs of neighbouring words."""
+    words = F.regexp_extract_all(F.lower("paragraph"), F.lit(r"[\p{L}\p{N}]+(?:[.-][\p{L}\p{N}]+)*"), F.lit(0))
+    pairs = F.transform(F.slice("words", F.lit(2), F.size("words")), lambda w, i: F.concat_ws(" ", F.get(F.col("words"), i), w))
+    # Exploded from an array of one, each is computed once a row; Spark would else repeat it wherever it is used.
+    rows = rows.select("*", F.explode(F.array(words)).alias("words"))
+    return rows.select("*", F.explode(F.array(F.concat("words", pairs))).alias("grams")).drop("words")
 
 
 def paragraphs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -72,21 +73,20 @@ def train(ordinary: DataFrame) -> tuple[PipelineModel, list[str], float]:
     classes = [NONE, UNKNOWN, *TEMPLATES]
     notices = [(classes.index(UNKNOWN), x) for x in OTHER_NOTICES] + [(classes.index(k), x) for k, v in TEMPLATES.items() for x in v]
     looks_legal = F.lower("paragraph").rlike(r"licen[sc]e|copyright|all rights reserved|redistribut")
-    usual = ordinary.filter(~looks_legal).select("paragraph", F.xxhash64("paragraph").alias("hash")).distinct().orderBy("hash").limit(MAX_PARAGRAPHS)
+    usual = checkpointed(ordinary.filter(~looks_legal).select("paragraph", F.xxhash64("paragraph").alias("hash")).orderBy("hash").limit(MAX_PARAGRAPHS).distinct())
     notice = F.array(*(F.struct(F.lit(k).alias("label"), F.lit(x).alias("notice")) for k, x in notices))
     around = F.array_join(F.slice(F.split("paragraph", r"\s+"), 1, 12), " ")
     inside = usual.orderBy("hash").limit(40).select(F.explode(notice).alias("n"), around.alias("around"), "hash").select(
         F.col("n.label").alias("label"), F.when(F.col("hash") % 2 == 0, F.concat_ws(" ", "around", "n.notice")).otherwise(F.concat_ws(" ", "n.notice", "around")).alias("paragraph"))
     alone = spark.createDataFrame([x for x in notices for _ in range(10)], "label int, paragraph string")
     rows = alone.unionByName(inside).unionByName(usual.select(F.lit(0).alias("label"), "paragraph"))
-    rows = rows.withColumn("grams", n_grams(F.col("paragraph")))
+    rows = with_grams(rows)
     hashing = HashingTF(numFeatures=BUCKETS, binary=True, inputCol="grams", outputCol="features")
-    rows = hashing.transform(rows).select("label", "features", (F.pmod(F.xxhash64("paragraph"), F.lit(4)) == 0).alias("held_out")).cache()
+    rows = checkpointed(hashing.transform(rows).select("label", "features", (F.pmod(F.xxhash64("paragraph"), F.lit(4)) == 0).alias("held_out")).coalesce(4))
     regression = LogisticRegression(family="multinomial", maxIter=60, regParam=1e-3)
     tried = regression.fit(rows.filter("not held_out or label = 0")).transform(rows.filter("held_out and label > 1"))
     limit = tried.select(F.get(vector_to_array("probability"), F.col("label")).alias("p")).agg(F.percentile("p", F.lit(0.05))).first()[0]
     model = PipelineModel([hashing, regression.fit(rows)])
-    rows.unpersist()
     return model, classes, min(0.9, limit if limit is not None else 0.5)
 
 
@@ -97,14 +97,19 @@ def scan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text")
     """
     found = paragraphs(docs, id_column, text_column)
     model, classes, limit = train(found.select("paragraph"))
-    scored = model.transform(found.withColumn("grams", n_grams(F.col("paragraph")))).filter("prediction > 0")
+    scored = model.transform(with_grams(found)).filter("prediction > 0")
     p = vector_to_array("probability")
     best = F.array_max(F.slice(p, 3, len(TEMPLATES)))
     family = F.get(F.array(*map(F.lit, classes)), F.array_position(p, best).cast("int") - 1)
     scored = scored.select("id", "at", "paragraph", "grams", best.alias("best"), (1 - F.get(p, F.lit(0))).alias("legal"), family.alias("family"))
+    spark = docs.sparkSession
+    texts = spark.createDataFrame([(k, x) for k, v in TEMPLATES.items() for x in v], "name string, paragraph string")
+    grams_of: dict[str, list[list[str]]] = {}
+    for row in with_grams(texts).collect():
+        grams_of.setdefault(row.name, []).append(sorted(set(row.grams)))
     held = F.lit(0.0)
-    for name, templates in TEMPLATES.items():
-        shares = [F.size(F.array_intersect("grams", grams)) / F.size(grams) for grams in (F.array_distinct(n_grams(F.lit(t))) for t in templates)]
+    for name, lists in grams_of.items():
+        shares = [F.size(F.array_intersect("grams", F.lit(grams))) / len(grams) for grams in lists]
         held = F.when(F.col("family") == name, F.greatest(*shares)).otherwise(held)
     known = (F.col("best") >= limit) & (held >= CONFIRMED)
     return scored.select("id", "at", F.when(known, F.col("family")).otherwise(UNKNOWN).alias("family"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.repeats import keyed, repeated_parts, without
+from tessera.llm.repeats import keyed, parted, repeated_parts, without
 
 #: Fields end after a punctuation mark and a space.
 _FIELD = r"(?<=[.,;:|!?]) "
@@ -22,7 +22,7 @@ def _words(text: Column) -> Column:
 
 
 def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", least_words: int = 6, field_words: int = 3) -> DataFrame:
-    """id, text without repeated lines, and removed (their positions), for every row.
+    """row (a struct of the other columns), text without repeated lines, and removed (their positions), of every row.
 
     Two lines match if they are equal once each has lost at most one field of up to ``field_words``
     words: an edit distance of one field inserted, dropped, replaced or moved.  At least ``least_words``
@@ -31,7 +31,7 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Rows that share an id are parts of one document; rows without one are left as they are, as are null
     and empty texts.
     """
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+    rows = parted(docs, id_column, text_column)
     lines = rows.select("id", F.posexplode(F.split("text", "\n")).alias("begin", "line")).select("id", "begin", F.lower(F.trim("line")).alias("line"))
     lines = lines.withColumn("words", _words(F.col("line"))).filter(F.col("words") >= least_words)
     fields = lines.select("id", "begin", "line", "words", F.split("line", _FIELD).alias("fields"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontaminate, jaccard_join, licence_scan, line_dedup, mixing, quality_rules, secret_scan, span_dedup, toxicity
+from tessera.llm import decontaminate, jaccard_join, licence_scan, line_dedup, mixing, page_text, quality_rules, secret_scan, span_dedup, toxicity
 from tessera.sources.tables import read_table
 
 
@@ -29,8 +29,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity; a fifth of all ids is held out from the labels that are learned."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
-    scores = toxicity.score(docs, toxicity.fit(labels.filter(~held_out), docs)).withColumnRenamed("id", "doc_id")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
+    scores = toxicity.score(docs.select("doc_id", "text"), toxicity.fit(labels.filter(~held_out), docs))
+    return scores.select("row.doc_id", "score", "evidence").select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,16 +62,22 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that stood earlier in the corpus."""
-    found = span_dedup.without_repeats(read_table(spark, folder, "documents"))
-    return found.select(F.col("id").alias("doc_id"), F.size("removed").alias("n_removed"), "text")
+    found = span_dedup.without_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("row.doc_id", F.size("removed").alias("n_removed"), "text")
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that stood earlier in the corpus, but for one short field."""
-    found = line_dedup.without_repeats(read_table(spark, folder, "documents"))
-    return found.select(F.col("id").alias("doc_id"), F.size("removed").alias("n_removed"), "text")
+    found = line_dedup.without_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("row.doc_id", F.size("removed").alias("n_removed"), "text")
 
 
 def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Every licence notice in the documents, with its family."""
     return licence_scan.scan(read_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    found = page_text.extract(read_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return found.select("row.page_id", "row.url", "text", F.length("text").cast("long").alias("n_chars"))

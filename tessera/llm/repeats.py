@@ -36,13 +36,18 @@ def repeated_parts(keys: DataFrame) -> DataFrame:
     return spans.select("id", F.array_sort(F.array_distinct(parts)).alias("removed"))
 
 
-def without(rows: DataFrame, removed: DataFrame, pattern: str, glue: str, text: str = "text") -> DataFrame:
-    """``rows`` (id, text and others) with ``removed``, and those parts of the text taken out.
+def parted(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """row (a struct of all columns but the text), id and text."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c != text_column]
+    return docs.select(F.struct(*others).alias("row"), F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+
+
+def without(rows: DataFrame, removed: DataFrame, pattern: str, glue: str) -> DataFrame:
+    """row, text and removed of ``parted`` documents, the removed parts taken out of the text.
 
     ``pattern`` splits the text into its parts, ``glue`` stands between them.
     """
     out = rows.join(removed, "id", "left").withColumn("removed", F.coalesce("removed", F.array().cast("array<int>")))
-    kept = F.array_except(F.sequence(F.lit(0), F.size(F.split(text, pattern, -1)) - 1), "removed")
-    parts = F.split(text, pattern, -1)
-    cut = F.array_join(F.transform(kept, lambda i: F.get(parts, i)), glue)
-    return out.withColumn(text, F.when(F.size("removed") > 0, cut).otherwise(F.col(text)))
+    parts = F.split("text", pattern, -1)
+    kept = F.filter(F.transform(parts, lambda x, i: F.when(~F.array_contains("removed", i), x)), lambda x: x.isNotNull())
+    return out.select("row", F.when(F.size("removed") > 0, F.array_join(kept, glue)).otherwise(F.col("text")).alias("text"), "removed")

@@ -9,14 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.repeats import keyed, repeated_parts, without
+from tessera.llm.repeats import keyed, parted, repeated_parts, without
 
 #: A sentence ends after a single ``.``, ``!`` or ``?`` and white space, or at a line break, which belong to it.
 _BREAK = r"(?<=[^.!?][.!?][\x20\x09\x0B-\x0D])|(?<=\n)"
 
 
 def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", run: int = 3, least_words: int = 15) -> DataFrame:
-    """id, text without repeated sentences, and removed (their positions), for every row.
+    """row (a struct of the other columns), text without repeated sentences, and removed (their positions), of every row.
 
     A repeat is a run of ``run`` consecutive sentences, of at least ``least_words`` words together, that
     stood earlier: in a document of smaller id (an integer), or further up in the same one.  Sentences
@@ -24,7 +24,7 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     ``run`` sentences is compared as a whole.  The first occurrence always stays.  Rows that share an id
     are parts of one document; rows without one are left as they are, as are null and empty texts.
     """
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+    rows = parted(docs, id_column, text_column)
     pieces = F.transform(F.split("text", _BREAK), lambda x, i: F.struct(i.alias("at"), F.trim(F.translate(x, "\n\r\t", "   ")).alias("own")))
     cut = rows.select("id", F.filter(pieces, lambda x: x["own"] != "").alias("sentences")).filter(F.size("sentences") > 0)
     first = F.explode(F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("sentences") - (run - 1))))

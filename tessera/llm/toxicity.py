@@ -124,7 +124,7 @@ def fit(labelled: DataFrame, docs: DataFrame) -> Index:
 
 
 def score(docs: DataFrame, index: Index) -> DataFrame:
-    """id, score (0 to 1), and evidence (the nearest examples: id, cosine, toxic) of every row of ``docs``.
+    """row (a struct of all columns), score (0 to 1), and evidence (the nearest examples) of every row of ``docs``.
 
     The score is the neighbours' vote weighted by cosine, drawn towards the share of toxic examples.
     A text with none of the index's words, so also an empty one or a null, has no neighbours; its
@@ -132,17 +132,18 @@ def score(docs: DataFrame, index: Index) -> DataFrame:
     """
     spark = docs.sparkSession
     ship_package(spark)
-    rows = docs.select(F.col("doc_id").alias("id"), F.col("text").cast("string").alias("text"))
+    rows = docs.select(F.struct("*").alias("row"))
+    place = docs.columns.index("text")
     sent = spark.sparkContext.broadcast(index)
-    kind = rows.schema["id"].dataType
-    schema = T.StructType([T.StructField("id", kind), T.StructField("score", T.DoubleType()), T.StructField("evidence", T.ArrayType(
+    schema = T.StructType([rows.schema["row"], T.StructField("score", T.DoubleType()), T.StructField("evidence", T.ArrayType(
         T.StructType([T.StructField("id", T.StringType()), T.StructField("cosine", T.DoubleType()), T.StructField("toxic", T.IntegerType())])))])
     arrow = pa.list_(pa.struct([("id", pa.string()), ("cosine", pa.float64()), ("toxic", pa.int32())]))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = sent.value
         space = pa.array([w.encode() for w in index.words], pa.binary())
-        for chunk in chunks(batches, "text"):
+        texts = (b.append_column("text", pc.struct_field(b.column("row"), place).cast(pa.string())) for b in batches)
+        for chunk in chunks(texts, "text"):
             words = words_of(chunk.column("text"), ALPHANUMERIC)
             number = np.asarray(pc.fill_null(pc.index_in(words.vocabulary, value_set=space), -1))
             used = number[words.codes] if len(number) else np.zeros(0, int)
@@ -157,6 +158,6 @@ def score(docs: DataFrame, index: Index) -> DataFrame:
                     vote = ((cosine * index.toxic[near]).sum() + PRIOR_WEIGHT * index.prior) / (cosine.sum() + PRIOR_WEIGHT)
                     seen[key] = vote, [{"id": str(index.ids[i]), "cosine": c, "toxic": int(index.toxic[i])} for i, c in zip(near[:3], cosine)]
                 scores[row], evidence[row] = seen[key]
-            yield pa.RecordBatch.from_arrays([chunk.column("id"), pa.array(scores), pa.array(evidence, arrow)], ["id", "score", "evidence"])
+            yield pa.RecordBatch.from_arrays([chunk.column("row"), pa.array(scores), pa.array(evidence, arrow)], ["row", "score", "evidence"])
 
     return rows.mapInArrow(run, schema)
