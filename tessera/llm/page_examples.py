@@ -39,8 +39,8 @@ AROUND = (
 def labelled_pages() -> list[str]:
     """Every kind of main element with several surroundings, before, after and inside it."""
     pages = []
-    for i in range(len(AROUND) * 2):
-        part = [AROUND[(i + k * 7) % len(AROUND)] for k in range(5)]
+    for i in range(len(AROUND) * 8):
+        part = [AROUND[(i + k * (7 + i // len(AROUND))) % len(AROUND)] for k in range(5)]
         main = MAIN[i % len(MAIN)]
         body = f"{part[0]}{part[1]}<{main} data-main>{_RICH if i % 3 == 0 else _TEXT}{part[2] if i % 2 else ''}</{main.split()[0]}>{part[3]}{part[4]}"
         if i % 4 == 0:

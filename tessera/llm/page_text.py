@@ -123,7 +123,7 @@ class Model:
                 pair[above][state[-1]] += node.parent >= 0
                 size[state[-1]] += 1
                 seen.update((f, state[-1]) for f in node.evidence())
-        self.own = {f: tuple(math.log((seen[f, s] + 0.5) / size[s]) for s in (0, 1)) for f, _ in seen}
+        self.own = {f: tuple(math.log((seen[f, s] + 0.1) / size[s]) for s in (0, 1)) for f, _ in seen}
         self.pair = [[x / sum(row) for x in row] for row in pair]
 
     def marginals(self, nodes: list[Node]) -> list[float]:

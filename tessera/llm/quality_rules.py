@@ -140,7 +140,7 @@ def _grown(rows: list, names: list[str]) -> Rule:
                 i = first[mark]
                 for at_least, hit, size in ((True, bad - below[i], len(rows) - i), (False, below[i], i)):
                     if hit and (gain := hit * (math.log2(hit / size) - base)) > best + 1e-9:
-                        best, chosen = gain, Condition(name, at_least, mark)
+                        best, chosen = gain, Condition(name, at_least, (mark + ordered[max(0, i - 1)][0]) / 2 if i else mark)
         if chosen is None:
             break
         rule += (chosen,)
