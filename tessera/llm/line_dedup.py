@@ -21,6 +21,18 @@ def _words(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1
 
 
+def _pair(a: Column, b: Column, seed: int) -> Column:
+    """32 bits that stand for two neighbouring fields."""
+    return F.shiftright(F.xxhash64(F.lit(seed), a, b), 32)
+
+
+def _sum(hashes: Column, seed: int) -> Column:
+    """A line as the sum of its pairs of neighbours, from which dropping a field takes a few additions, however long the line."""
+    none = F.lit(0).cast("long")
+    pairs = F.transform(hashes, lambda h, i: _pair(F.coalesce(F.get(hashes, i - 1), none), h, seed))
+    return F.aggregate(pairs, _pair(F.element_at(hashes, -1), none, seed), lambda total, x: total + x)
+
+
 def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", least_words: int = 6, field_words: int = 3) -> DataFrame:
     """row (a struct of the other columns), text without repeated lines, and removed (their positions), of every row.
 
@@ -35,10 +47,18 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     lines = rows.select("id", F.posexplode(F.split("text", "\n")).alias("begin", "line")).select("id", "begin", F.lower(F.trim("line")).alias("line"))
     lines = lines.withColumn("words", _words(F.col("line"))).filter(F.col("words") >= least_words)
     fields = lines.select("id", "begin", "line", "words", F.split("line", _FIELD).alias("fields"))
-    # Number -1 stands for the whole line.
-    short = F.transform("fields", lambda f, i: F.when((_words(f) <= field_words) & (F.col("words") - _words(f) >= least_words), i))
-    variants = fields.select("id", "begin", "fields", F.explode(F.array_append(F.array_compact(short), F.lit(-1))).alias("dropped"))
-    left = F.when(F.col("dropped") < 0, F.col("fields")).otherwise(
-        F.concat(F.slice("fields", F.lit(1), F.greatest("dropped", F.lit(0))), F.slice("fields", F.greatest("dropped", F.lit(0)) + 2, F.size("fields"))))
-    keys = variants.select("id", "begin", F.col("begin").alias("end"), left.alias("left")).select("id", "begin", "end", *keyed(F.col("left")))
+    # Each array is exploded from an array of one, so that Spark computes it once a line.
+    known = F.struct(F.transform("fields", lambda f: F.xxhash64(f)).alias("hash"), F.transform("fields", _words).alias("words"))
+    fields = fields.select("id", "begin", "words", F.explode(F.array(known)).alias("field"))
+    whole = F.struct(*(_sum(F.col("field.hash"), seed).alias(f"sum{seed}") for seed in (0, 1)))
+    fields = fields.select("id", "begin", "words", "field", F.explode(F.array(whole)).alias("whole"))
+
+    def dropped(size: Column, i: Column) -> Column:
+        before, own, after = (F.coalesce(F.get("field.hash", i + k), F.lit(0).cast("long")) for k in (-1, 0, 1))
+        sums = [F.col(f"whole.sum{seed}") - _pair(before, own, seed) - _pair(own, after, seed) + _pair(before, after, seed) for seed in (0, 1)]
+        return F.when((size <= field_words) & (F.col("words") - size >= least_words), F.struct(sums[0].alias("sum0"), sums[1].alias("sum1")))
+
+    variants = F.array_append(F.array_compact(F.transform("field.words", dropped)), F.col("whole"))
+    keys = fields.select("id", "begin", F.explode(variants).alias("left")).select(
+        "id", "begin", F.col("begin").alias("end"), *keyed(F.col("left.sum0"), F.col("left.sum1")))
     return without(rows, repeated_parts(keys), "\n", "\n")
