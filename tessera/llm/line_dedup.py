@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tessera.llm.repeats import keyed, parted, repeated_parts, without
 
 #: Fields end after a punctuation mark and a space.
-_FIELD = r"(?<=[.,;:|!?]) "
+_FIELD = r" (?<=[.,;:|!?] )"
 
 
 def _words(text: Column) -> Column:
