@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.repeats import keyed, parted, repeated_parts, without
+from tessera.llm.repeats import parted, place, repeated_parts, without
 
 #: Fields end after a punctuation mark and a space.
 _FIELD = r" (?<=[.,;:|!?] )"
@@ -21,16 +21,14 @@ def _words(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1
 
 
-def _pair(a: Column, b: Column, seed: int) -> Column:
-    """32 bits that stand for two neighbouring fields."""
-    return F.shiftright(F.xxhash64(F.lit(seed), a, b), 32)
+def _at(values: Column, i: Column) -> Column:
+    """The value at a position, 0 beyond either end."""
+    return F.coalesce(F.get(values, i), F.lit(0).cast("long"))
 
 
-def _sum(hashes: Column, seed: int) -> Column:
-    """A line as the sum of its pairs of neighbours, from which dropping a field takes a few additions, however long the line."""
-    none = F.lit(0).cast("long")
-    pairs = F.transform(hashes, lambda h, i: _pair(F.coalesce(F.get(hashes, i - 1), none), h, seed))
-    return F.aggregate(pairs, _pair(F.element_at(hashes, -1), none, seed), lambda total, x: total + x)
+def _halves(pair: Column) -> list[Column]:
+    """A 64-bit hash as two numbers that can be added up without overflow."""
+    return [F.shiftright(pair, 32), pair.bitwiseAND(F.lit(0xFFFFFFFF))]
 
 
 def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", least_words: int = 6, field_words: int = 3) -> DataFrame:
@@ -46,19 +44,23 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     rows = parted(docs, id_column, text_column)
     lines = rows.select("id", F.posexplode(F.split("text", "\n")).alias("begin", "line")).select("id", "begin", F.lower(F.trim("line")).alias("line"))
     lines = lines.withColumn("words", _words(F.col("line"))).filter(F.col("words") >= least_words)
-    fields = lines.select("id", "begin", "line", "words", F.split("line", _FIELD).alias("fields"))
+    fields = lines.select("id", "begin", place(F.col("id"), F.col("begin")).alias("place"), "words", F.split("line", _FIELD).alias("fields"))
     # Each array is exploded from an array of one, so that Spark computes it once a line.
     known = F.struct(F.transform("fields", lambda f: F.xxhash64(f)).alias("hash"), F.transform("fields", _words).alias("words"))
-    fields = fields.select("id", "begin", "words", F.explode(F.array(known)).alias("field"))
-    whole = F.struct(*(_sum(F.col("field.hash"), seed).alias(f"sum{seed}") for seed in (0, 1)))
-    fields = fields.select("id", "begin", "words", "field", F.explode(F.array(whole)).alias("whole"))
-
-    def dropped(size: Column, i: Column) -> Column:
-        before, own, after = (F.coalesce(F.get("field.hash", i + k), F.lit(0).cast("long")) for k in (-1, 0, 1))
-        sums = [F.col(f"whole.sum{seed}") - _pair(before, own, seed) - _pair(own, after, seed) + _pair(before, after, seed) for seed in (0, 1)]
-        return F.when((size <= field_words) & (F.col("words") - size >= least_words), F.struct(sums[0].alias("sum0"), sums[1].alias("sum1")))
-
-    variants = F.array_append(F.array_compact(F.transform("field.words", dropped)), F.col("whole"))
-    keys = fields.select("id", "begin", F.explode(variants).alias("left")).select(
-        "id", "begin", F.col("begin").alias("end"), *keyed(F.col("left.sum0"), F.col("left.sum1")))
+    fields = fields.select("id", "begin", "place", "words", F.explode(F.array(known)).alias("field"))
+    # A line is the sum of its hashed pairs of neighbouring fields, from which dropping a field takes a few additions, however long the line.
+    hashes = F.col("field.hash")
+    pairs = F.transform(F.array_append(hashes, F.lit(0).cast("long")), lambda h, i: F.xxhash64(_at(hashes, i - 1), h))
+    fields = fields.select("id", "begin", "place", "words", "field", F.explode(F.array(pairs)).alias("pairs"))
+    none = F.lit(0).cast("long")
+    high = F.aggregate("pairs", none, lambda total, x: total + _halves(x)[0])
+    low = F.aggregate("pairs", none, lambda total, x: total + _halves(x)[1])
+    fields = fields.select("id", "begin", "place", "words", "field", "pairs", F.explode(F.array(F.struct(high.alias("high"), low.alias("low")))).alias("total"))
+    # The end of the line counts as a field of no words; the variant without it is the whole line.
+    variants = fields.select("*", F.posexplode(F.array_append("field.words", F.lit(0))).alias("i", "size"))
+    variants = variants.filter((F.col("size") == 0) | ((F.col("size") <= field_words) & (F.col("words") - F.col("size") >= least_words)))
+    i = F.col("i")
+    before, after, joined = (_halves(x) for x in (_at(F.col("pairs"), i), _at(F.col("pairs"), i + 1), F.xxhash64(_at(hashes, i - 1), _at(hashes, i + 1))))
+    one, two = (F.col(f"total.{name}") - before[k] - after[k] + joined[k] for k, name in enumerate(("high", "low")))
+    keys = variants.select("id", "place", "begin", F.col("begin").alias("end"), one.alias("one"), two.alias("two"))
     return without(rows, repeated_parts(keys), "\n", "\n")

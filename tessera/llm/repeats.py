@@ -16,18 +16,22 @@ def keyed(*values: Column) -> list[Column]:
     return [F.xxhash64(*values).alias("one"), F.xxhash64(F.lit(1), *values).alias("two")]
 
 
+def place(id: Column, begin: Column) -> Column:
+    """One number by which all parts of the corpus are in order: by id (an integer), then position."""
+    return (id.cast("decimal(20,0)") * F.lit(_PARTS).cast("decimal(11,0)") + begin).cast("decimal(38,0)")
+
+
 def repeated_parts(keys: DataFrame) -> DataFrame:
     """id and removed (positions of parts that repeat an earlier one) of the documents that have any.
 
-    ``keys`` holds one, two, id (an integer), begin and end: parts ``begin`` to ``end`` of a document have
+    ``keys`` holds one, two, id, place, begin and end: parts ``begin`` to ``end`` of a document have
     that key.  They repeat an earlier part if the key also occurs in a document of smaller id, or
     further up in the same one.  Keys are counted, never paired, so a frequent one costs no more than
     its rows.  Rows without an id are never removed and make nothing else a repeat.
     """
     spark = keys.sparkSession
     folder = work_dir(spark, "part-keys")
-    place = F.col("id").cast("decimal(20,0)") * F.lit(_PARTS).cast("decimal(11,0)") + F.col("begin")
-    keys.filter("id is not null").withColumn("place", place.cast("decimal(38,0)")).write.mode("overwrite").parquet(folder)
+    keys.filter("id is not null").write.mode("overwrite").parquet(folder)
     keys = spark.read.parquet(folder)
     first = keys.groupBy("one", "two").agg(F.min("place").alias("first"), F.max("place").alias("last")).filter("first < last").drop("last")
     later = keys.join(first, ["one", "two"]).filter("place > first")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.repeats import keyed, parted, repeated_parts, without
+from tessera.llm.repeats import keyed, parted, place, repeated_parts, without
 
 #: A sentence ends after a single ``.``, ``!`` or ``?`` and white space, or at a line break, which belong to it.
 _BREAK = r"(?<=[^.!?][.!?][\x20\x09\x0B-\x0D])|(?<=\n)"
@@ -32,4 +32,4 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         "id", F.get("span", F.lit(0))["at"].alias("begin"), F.element_at("span", -1)["at"].alias("end"),
         F.array_join(F.transform("span", lambda x: x["own"]), " ").alias("joined"))
     long_enough = F.length("joined") - F.length(F.replace("joined", F.lit(" "), F.lit(""))) >= least_words - 1
-    return without(rows, repeated_parts(spans.filter(long_enough).select("id", "begin", "end", *keyed(F.col("joined")))), _BREAK, "")
+    return without(rows, repeated_parts(spans.filter(long_enough).select("id", place(F.col("id"), F.col("begin")).alias("place"), "begin", "end", *keyed(F.col("joined")))), _BREAK, "")
