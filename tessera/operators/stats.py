@@ -173,12 +173,12 @@ def display_limits(tiles: DataFrame, grid: DataFrame, quantile: float = 0.95, t:
 
 
 def stretch_uint8(tiles: DataFrame, grid: DataFrame, quantile: float = 0.95, t: int = 0, z: int = 0) -> DataFrame:
-    """Map each channel's minimum..quantile range onto 0..255, chunk by chunk."""
+    """Map each channel's minimum..quantile range onto 0..255, chunk by chunk; null pixels count as zeros."""
     lim = display_limits(tiles, grid, quantile, t, z)
     sel = tiles.filter((F.col("level") == 0) & (F.col("t") == t) & (F.col("z") == z))
     j = sel.join(lim, ["image_id", "c"])
-    px = F.when(F.col("px").isNull(), F.lit(None)).otherwise(stretch_expr(F.col("px"), F.col("lo"), F.col("hi")))
-    return j.select(*KEY, *GEOMETRY, px.alias("px"))
+    filled = F.coalesce("px", F.array_repeat(F.lit(0), F.col("h") * F.col("w")))
+    return j.select(*KEY, *GEOMETRY, stretch_expr(filled, F.col("lo"), F.col("hi")).alias("px"))
 
 
 def minmax(tiles: DataFrame, group: list[str]) -> DataFrame:

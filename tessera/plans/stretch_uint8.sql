@@ -2,7 +2,7 @@
 -- percentile (absent chunks as zeros), value trunc(clip((v - lo) / (hi - lo), 0, 1) * 255), or 255 above lo
 -- and 0 otherwise when hi = lo.
 WITH t AS (
-  SELECT DISTINCT ON (image_id, level, t, c, z, ty, tx) *
+  SELECT DISTINCT ON (image_id, level, t, c, z, ty, tx) *, coalesce(px, list_transform(range(h * w), lambda i: 0)) AS filled
   FROM slide_tiles WHERE level = 0 AND t = 0 AND z = 0
 ), tag AS (
   SELECT image_id,
@@ -32,8 +32,7 @@ WITH t AS (
   SELECT image_id, c, CAST(min(v) AS DOUBLE) AS lo, quantile_cont(v, 0.95) AS hi FROM allv GROUP BY image_id, c
 )
 SELECT t.image_id, t.level, t.t, t.c, t.z, t.ty, t.tx, t.y0, t.x0, t.h, t.w,
-       CASE WHEN t.px IS NULL THEN NULL
-            WHEN l.hi = l.lo THEN list_transform(t.px, lambda v: CASE WHEN v > l.lo THEN 255 ELSE 0 END)
-            ELSE list_transform(t.px, lambda v: CAST(floor(least(greatest((v - l.lo) / (l.hi - l.lo), 0.0), 1.0) * 255) AS INTEGER))
+       CASE WHEN l.hi = l.lo THEN list_transform(t.filled, lambda v: CASE WHEN v > l.lo THEN 255 ELSE 0 END)
+            ELSE list_transform(t.filled, lambda v: CAST(floor(least(greatest((v - l.lo) / (l.hi - l.lo), 0.0), 1.0) * 255) AS INTEGER))
        END AS px
 FROM t JOIN lim l ON l.image_id = t.image_id AND l.c = t.c
