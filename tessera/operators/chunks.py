@@ -70,6 +70,18 @@ def plane_geometry(tiles: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
+def with_true_sizes(extents: DataFrame, sizes: DataFrame | None) -> DataFrame:
+    """``extents`` (image_id, level, size_y, size_x of the chunks present) with the sizes in ``sizes`` where it has them.
+
+    An image whose last rows or columns of chunks are absent is larger than its chunks show.
+    """
+    if sizes is None:
+        return extents
+    known = sizes.select("image_id", "level", F.col("size_y").alias("_size_y"), F.col("size_x").alias("_size_x"))
+    out = extents.join(known, ["image_id", "level"], "left")
+    return out.withColumns({n: F.coalesce(f"_{n}", n) for n in ("size_y", "size_x")}).drop("_size_y", "_size_x")
+
+
 def ceil_div(a: Column, b: Column | int) -> Column:
     b = b if isinstance(b, Column) else F.lit(b)
     return F.floor((a + b - 1) / b).cast("int")
