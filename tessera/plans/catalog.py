@@ -68,16 +68,17 @@ def merge_manifest(spark: SparkSession, root: str, append: bool = True, prefer:
 
 
 def build_manifest(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
-    """List raw slides, merge them into the sheet with found rows winning, and optionally write the sheet.
+    """List raw slides, merge them into the sheet with found rows winning, and write the sheet.
 
-    With ``out_path`` the merged sheet is written there as CSV with the
-    header Filename, Path, Include, Rename.
+    The merged sheet is written to ``out_path`` (by default a new work folder)
+    as CSV with the header Filename, Path, Include, Rename.
     """
+    from tessera.session import work_dir
+
     col = Collection(spark, root)
     found = catalog.discover_slides(col.table("slide_files"))
     merged = catalog.merge_manifest(found, col.table("manifest_sheet"), append=True, prefer="found")
-    if out_path is not None:
-        manifest_csv.write_manifest(merged, out_path)
+    manifest_csv.write_manifest(merged, out_path or work_dir(spark, "manifest"))
     return merged
 
 
