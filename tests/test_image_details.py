@@ -1,6 +1,7 @@
 """Images larger than their chunks show, other byte orders, and null chunks."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tessera.operators import stats
@@ -61,3 +62,24 @@ def test_null_chunks_stretch_as_zeros(spark):
     grid = grid_df(spark, [("s", 0, 0, 0, 0, 2, 4, 2, 2)])
     got = {r.tx: list(r.px) for r in stats.stretch_uint8(tiles, grid).collect()}
     assert got == {0: [255] * 4, 1: [0] * 4}
+
+
+def test_blosc_chunks_of_shuffled_streams():
+    """A chunk put together by hand: one full block of two LZ4 streams and a shorter last one."""
+    values = (np.arange(3000) * 7 % 5000).astype("<u2")
+    raw, block_size = values.tobytes(), 4096
+    body, starts = b"", []
+    for at in range(0, len(raw), block_size):
+        part = np.frombuffer(raw[at:at + block_size], np.uint8).reshape(-1, 2).T.tobytes()
+        streams = [part[:len(part) // 2], part[len(part) // 2:]] if len(part) == block_size else [part]
+        starts.append(16 + 4 * 2 + len(body))
+        for stream in streams:
+            packed = pa.Codec("lz4_raw").compress(stream, asbytes=True)
+            packed = stream if len(packed) >= len(stream) else packed
+            body += len(packed).to_bytes(4, "little") + packed
+    body = np.array(starts, "<i4").tobytes() + body
+    chunk = bytes([2, 1, 1 | 1 << 5, 2]) + np.array([len(raw), block_size, 16 + len(body)], "<u4").tobytes() + body
+    assert np.array_equal(zarr._chunk_pixels(chunk, "blosc", "<u2", (50, 60)), values.reshape(50, 60))
+    assert zarr._chunk_pixels(chunk[:-40], "blosc", "<u2", (50, 60)) is None
+    with pytest.raises(NotImplementedError):
+        zarr._chunk_pixels(chunk, "lzma", "<u2", (50, 60))
