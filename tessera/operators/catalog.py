@@ -268,3 +268,42 @@ def flatten_groups(files: DataFrame, root: str = "/lab/converted") -> DataFrame:
         F.when(is_win, F.concat(F.lit(root + "/"), F.col("name"))).alias("target"),
         F.when(is_win & F.col("_direct"), F.lit("keep")).when(is_win, F.lit("move")).otherwise(F.lit("skip")).alias("action"),
     )
+
+
+def audit_slides(slides: DataFrame, sheet: DataFrame, images: DataFrame, tiles: DataFrame, regions: DataFrame, usable: DataFrame) -> DataFrame:
+    """How far every slide got, and how much of its level-0 pixel data is missing or broken; one row per name.
+
+    ``slides`` are the listed scanner files, ``images`` the converted stores with their sizes and chunk
+    sides, ``regions`` all annotated regions and ``usable`` those that lie on their slide.  The expected and
+    absent chunks of a slide of unknown size are null.
+    """
+    rows, columns = F.ceil(F.col("size_y") / F.col("chunk_h")), F.ceil(F.col("size_x") / F.col("chunk_w"))
+    sizes = images.select("image_id", "size_t", "size_c", "size_z", rows.alias("rows"), columns.alias("columns"))
+    expected = F.col("size_t").cast("long") * F.col("size_c") * F.col("size_z") * F.col("rows") * F.col("columns")
+    key = ["t", "c", "z", "ty", "tx"]
+    whole = F.coalesce(F.size("px") == F.col("h") * F.col("w"), F.lit(False)) & F.col("px").isNotNull()
+    chunks = tiles.filter("level = 0").select("image_id", *key, whole.alias("whole")).groupBy("image_id", *key).agg(F.bool_and("whole").alias("whole"))
+    inside = F.lit(True)
+    for n, side in zip(key, ("size_t", "size_c", "size_z", "rows", "columns")):
+        inside = inside & (F.col(n) >= 0) & (F.col(n) < F.col(side))
+    found = chunks.join(sizes, "image_id", "left").groupBy("image_id").agg(
+        F.count("*").alias("found_chunks"), F.count_if(inside).alias("inside"), F.count_if(~F.col("whole")).alias("broken_chunks"))
+    yes, one = F.lit(True), F.lit(1).cast("long")
+    facts = [
+        slides.select(F.col("filename").alias("name"), yes.alias("listed")),
+        sheet.select(F.col("filename").alias("name"), F.col("include").alias("included")),
+        sizes.select(F.col("image_id").alias("name"), yes.alias("converted"), expected.alias("expected_chunks")),
+        found.withColumnRenamed("image_id", "name"),
+        regions.select(F.col("image_id").alias("name"), one.alias("regions")),
+        usable.select(F.col("image_id").alias("name"), one.alias("usable_regions")),
+    ]
+    table = facts[0]
+    for f in facts[1:]:
+        table = table.unionByName(f, allowMissingColumns=True)
+    flags = [F.coalesce(F.bool_or(n), F.lit(False)).alias(n) for n in ("listed", "included", "converted")]
+    found_chunks, inside_chunks, broken, all_regions, on_slide = (
+        F.coalesce(F.sum(n), F.lit(0).cast("long")) for n in ("found_chunks", "inside", "broken_chunks", "regions", "usable_regions"))
+    return table.filter("name is not null").groupBy("name").agg(
+        *flags, F.max("expected_chunks").alias("expected_chunks"), found_chunks.alias("found_chunks"),
+        (F.max("expected_chunks") - inside_chunks).alias("absent_chunks"), broken.alias("broken_chunks"),
+        all_regions.alias("regions"), on_slide.alias("usable_regions"))

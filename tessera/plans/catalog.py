@@ -27,6 +27,14 @@ def discover_images(spark: SparkSession, root: str, max_images: int | None = Non
     return catalog.discover_images(Collection(spark, root).table("slide_files"), max_images)
 
 
+def audit_slides(spark: SparkSession, root: str) -> DataFrame:
+    """How far every slide got, from scanner folder to annotated image, and what its pixel data lacks."""
+    col = Collection(spark, root)
+    images = col.images.join(col.headers.select("image_id", "chunk_h", "chunk_w"), "image_id")
+    return catalog.audit_slides(catalog.discover_slides(col.table("slide_files")), col.table("manifest_sheet"), images,
+                                col.tiles, col.regions, col.boxes)
+
+
 def filter_included(spark: SparkSession, root: str) -> DataFrame:
     """Sheet rows marked for processing."""
     return catalog.filter_included(Collection(spark, root).table("manifest_sheet"))
