@@ -1,14 +1,15 @@
-"""Toxicity scores from the nearest labelled examples by exact TF-IDF cosine.
+"""Toxicity scores from the nearest labelled examples by the exact cosine of weighted TF-IDF vectors.
 
-The examples' words that go with the label span the vector space.  Their vectors are kept in an
-inverted index whose posting lists are cut into blocks of examples, with the largest weight of every
-word in every block.  A document's neighbours are found by visiting blocks in the order of the
-largest cosine they could hold, until no other block can hold a nearer example.
+All words of examples and texts count, also in the vectors' lengths.  A word weighs more, the more it
+goes with toxic examples; by plain TF-IDF, neighbours would share a subject rather than a tone.  The examples' vectors, toxic and clean ones
+alike, are kept in an inverted index whose posting lists are cut into blocks of examples, with the
+largest weight of every word in every block.  A document's neighbours are found in the block that
+could hold the largest cosine first, then in all others that could hold a nearer example.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,84 +18,163 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.llm.words import ALPHANUMERIC, chunks, words_of
-from tessera.session import ship_package, work_dir
+from tessera.llm.words import ALPHANUMERIC, Words, chunks, words_of
+from tessera.session import ship_package
 
 #: Labelled rows that a model is fitted on at most, picked by a hash of their id.
 MAX_EXAMPLES = 20_000
-#: Words that span the vector space at most.
-MAX_WORDS = 4_000
-#: A word is used if its chi-square statistic against the label is at least this (p below 1e-7).
-MIN_CHI_SQUARE = 30.0
 #: Neighbours that vote; the weight of the prior among them.
 NEIGHBOURS, PRIOR_WEIGHT = 15, 1.0
 #: Examples in a block of a posting list.
-BLOCK = 64
+BLOCK = 2048
+#: The most frequent words, whose weights are also kept as a matrix: nearly every example holds them.
+FREQUENT = 1024
+#: Documents that are looked up together.
+TOGETHER = 256
 
 
 class Index:
     """The labelled examples as a block-max inverted index.
 
-    ``words`` and ``idf`` describe the vector space, ``ids`` and ``toxic`` the examples.  The postings
-    of word w in block b are ``examples`` and ``weights`` at ``starts[w, b]:starts[w, b + 1]``, and
-    ``largest[w, b]`` is the largest of those weights.  ``prior`` is the share of toxic examples,
-    ``prior_without`` that among examples without any of the words.
+    ``words`` and ``idf`` describe the vector space; ``idf`` holds each word's inverse document frequency
+    times its relevance, log2(2 + toxic examples with the word / clean ones with it).  ``ids`` and ``toxic``
+    are the examples.  The postings of word w in block b are ``examples`` and ``weights`` from
+    ``starts[w * blocks + b]`` to the next start, and ``largest[w, b]`` is the largest of those weights.
+    ``prior`` is the share of toxic examples.
     """
 
-    def __init__(self, words: list[str], documents: np.ndarray, size: int, toxic_size: int, entries: list[tuple]):
-        self.words = words
-        self.idf = np.log((size + 1) / (documents + 1)) + 1
-        by_id: dict = {}
-        for i, toxic, word, count in entries:
-            by_id.setdefault((i, toxic), {})[word] = count
-        # Examples with the same leading word lie in the same blocks, which keeps their bounds low.
-        vectors = sorted(((_unit(np.array(sorted(v)), np.array([v[w] for w in sorted(v)]), self.idf), k) for k, v in by_id.items()),
-                         key=lambda x: (int(x[0][0][np.argmax(x[0][1])]), len(x[0][0]), str(x[1])))
-        self.ids = [k[0] for _, k in vectors]
-        self.toxic = np.array([k[1] for _, k in vectors], float)
+    def __init__(self, words: Sequence, documents: np.ndarray, size: int, toxic_size: int, entries: Sequence, ids: Sequence | None = None):
+        """``entries`` has a row of example, toxic, word and count for every word of an example; ``ids`` names the examples, if not by number."""
+        self.words = words if isinstance(words, pa.Array) else pa.array(words, pa.binary())
         self.prior = toxic_size / size if size else 0.0
-        without = size - len(vectors)
-        self.prior_without = (toxic_size - self.toxic.sum() + self.prior) / (without + 1)
-        blocks = -(-len(vectors) // BLOCK)
-        example = np.repeat(np.arange(len(vectors)), [len(v[0]) for v, _ in vectors])
-        word = np.concatenate([v[0] for v, _ in vectors]) if vectors else np.zeros(0, int)
-        weight = np.concatenate([v[1] for v, _ in vectors]) if vectors else np.zeros(0)
-        order = np.lexsort((example, word))
-        self.examples, self.weights = example[order], weight[order]
-        cell = word[order] * blocks + self.examples // BLOCK
-        self.starts = np.searchsorted(cell, np.arange(len(words) * blocks + 1))
-        self.largest = np.zeros(len(words) * blocks)
+        example, toxic, word, count = np.asarray(entries, np.int32).reshape(-1, 4).T
+        hits = np.bincount(word[toxic == 1], minlength=len(words))
+        clean = np.bincount(word[toxic == 0], minlength=len(words))
+        self.idf = (np.log((size + 1) / (documents + 1)) + 1) * np.log2(2 + hits / np.maximum(clean, 1))
+        self.idf_unknown = np.log(size + 1) + 1
+        names, first, example = np.unique(example, return_index=True, return_inverse=True)
+        weight = (1 + np.log(count)) * self.idf[word]
+        weight /= np.sqrt(np.bincount(example, weight ** 2, len(names)))[example]
+        frequent = np.argsort(-documents, kind="stable")[:FREQUENT]
+        self.column = np.full(len(words), -1, np.int32)
+        self.column[frequent] = np.arange(len(frequent))
+        # Examples with the same leading frequent word lie in the same blocks, which keeps their bounds low.
+        matrix = np.zeros((len(names), len(frequent)), np.float32)
+        often = self.column[word] >= 0
+        matrix[example[often], self.column[word[often]]] = weight[often]
+        order = np.argsort(matrix.argmax(axis=1), kind="stable") if len(frequent) else np.arange(len(names))
+        del matrix, often
+        self.ids = [str(names[i] if ids is None else ids[names[i]]) for i in order]
+        self.toxic = toxic[first][order].astype(float)
+        moved = np.empty(len(order), np.int64)
+        moved[order] = np.arange(len(order))
+        example = moved[example]
+        by_word = np.lexsort((example, word))
+        self.examples, self.weights = example[by_word].astype(np.int32), weight[by_word].astype(np.float32)
+        self._arrange(np.bincount(word, minlength=len(words)))
+
+    def _arrange(self, sizes: np.ndarray) -> None:
+        """Blocks and matrix from the postings, of which every word has as many as ``sizes`` says."""
+        blocks = max(1, -(-len(self.ids) // BLOCK))
+        word = np.repeat(np.arange(len(sizes)), sizes)
+        column = np.repeat(self.column, sizes)
+        often = np.flatnonzero(column >= 0)
+        self.matrix = np.zeros((self.column.max(initial=-1) + 1, len(self.ids)), np.float32)
+        self.matrix[column[often], self.examples[often]] = self.weights[often]
+        cell = word * blocks + self.examples // BLOCK
+        self.starts = np.zeros(len(sizes) * blocks + 1, np.int32)
+        np.cumsum(np.bincount(cell, minlength=len(sizes) * blocks), out=self.starts[1:])
+        self.largest = np.zeros(len(sizes) * blocks, np.float32)
         np.maximum.at(self.largest, cell, self.weights)
-        self.largest = self.largest.reshape(len(words), blocks)
+        self.largest = self.largest.reshape(len(sizes), blocks)
+
+    def __getstate__(self) -> dict:
+        """Only what can't be derived is sent to the workers."""
+        sizes = np.diff(self.starts[::self.largest.shape[1]])
+        return {k: v for k, v in self.__dict__.items() if k not in ("matrix", "starts", "largest")} | {"sizes": sizes}
+
+    def __setstate__(self, state: dict) -> None:
+        sizes = state.pop("sizes")
+        self.__dict__.update(state)
+        self._arrange(sizes)
 
     def nearest(self, words: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The most similar examples and their cosines, at most NEIGHBOURS, none of cosine 0."""
-        bound = weights @ self.largest[words]
-        blocks = self.largest.shape[1]
-        found, cosine, least = np.zeros(0, int), np.zeros(0), 0.0
-        for b in np.argsort(-bound, kind="stable"):
-            if bound[b] <= least + 1e-12:
-                break
-            sums = np.zeros(BLOCK)
-            for w, x in zip(words, weights):
-                at = w * blocks + b
-                part = slice(self.starts[at], self.starts[at + 1])
-                sums[self.examples[part] - b * BLOCK] += x * self.weights[part]
-            hit = np.flatnonzero(sums)
-            found, cosine = np.append(found, hit + b * BLOCK), np.append(cosine, sums[hit])
-            if len(found) > NEIGHBOURS:
-                best = np.argsort(-cosine, kind="stable")[:NEIGHBOURS]
-                found, cosine = found[best], cosine[best]
-            if len(found) == NEIGHBOURS:
-                least = cosine.min()
+        found, cosine = self.search(np.zeros(len(words), int), words, weights, 1)
+        return found[0][cosine[0] > 0], cosine[0][cosine[0] > 0]
+
+    def search(self, row: np.ndarray, words: np.ndarray, weights: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
+        """The NEIGHBOURS most similar examples of every row and their cosines, the nearest first; a cosine of 0 is none.
+
+        ``row`` (rising), ``words`` and ``weights`` are the entries of the rows' unit vectors.
+        """
+        found, cosine = np.zeros((rows, NEIGHBOURS), np.int64), np.zeros((rows, NEIGHBOURS))
+        if not len(words) or not len(self.ids):
+            return found, cosine
+        bound = np.zeros((rows, self.largest.shape[1]))
+        own, begin = np.unique(row, return_index=True)
+        bound[own] = np.add.reduceat(weights[:, None] * self.largest[words], begin)
+        bound *= 1 + 1e-5  # weights are rounded
+        column = self.column[words]
+        often = column >= 0
+        queries = np.zeros((rows, len(self.matrix)), np.float32)
+        queries[row[often], column[often]] = weights[often]
+        rare = row[~often], words[~often], weights[~often]
+        best = bound.argmax(axis=1)
+        for first in (True, False):
+            for b in range(bound.shape[1]):
+                at = np.flatnonzero(((best == b) == first) & (bound[:, b] > cosine[:, -1]))
+                if len(at):
+                    sums = self._cosines(queries, rare, at, b)
+                    some = np.argpartition(-sums, min(NEIGHBOURS, sums.shape[1]) - 1, axis=1)[:, :NEIGHBOURS]
+                    both = np.hstack([cosine[at], np.take_along_axis(sums, some, 1)])
+                    order = np.argsort(-both, axis=1, kind="stable")[:, :NEIGHBOURS]
+                    cosine[at] = np.take_along_axis(both, order, 1)
+                    found[at] = np.take_along_axis(np.hstack([found[at], some + b * BLOCK]), order, 1)
         return found, cosine
 
+    def _cosines(self, queries: np.ndarray, rare: tuple[np.ndarray, ...], at: np.ndarray, b: int) -> np.ndarray:
+        """The cosines of the rows ``at`` with all examples of a block."""
+        sums = queries[at] @ self.matrix[:, b * BLOCK:(b + 1) * BLOCK]
+        place = np.full(len(queries), -1)
+        place[at] = np.arange(len(at))
+        row, words, weights = rare
+        cell = words.astype(np.int64) * self.largest.shape[1] + b
+        begin = self.starts[cell]
+        size = np.where(place[row] >= 0, self.starts[cell + 1] - begin, 0)
+        posting = np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())
+        flat = np.repeat(place[row] * sums.shape[1] - b * BLOCK, size) + self.examples[posting]
+        return sums + np.bincount(flat, np.repeat(weights, size) * self.weights[posting], sums.size).reshape(sums.shape)
+
 
 def _unit(words: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     weights = (1 + np.log(counts)) * idf[words]
     return words, weights / np.sqrt((weights ** 2).sum())
 
 
+def _counts(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """row, word and count of all different words of every row, in order."""
+    size = max(1, len(words.vocabulary))
+    row = np.repeat(np.arange(len(words.starts) - 1), np.diff(words.starts))
+    keys, count = np.unique(row * size + words.codes, return_counts=True)
+    return keys // size, keys % size, count
+
+
+def _entries(texts: pa.Table, toxic: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """All words of the texts, and a row of text, toxic, word and count for every word of a text."""
+    parts, vocabularies, rows, words = [np.zeros((0, 4), np.int32)], [], 0, 0
+    for chunk in chunks(texts.to_batches(), "text"):
+        found = words_of(chunk.column("text"), ALPHANUMERIC)
+        row, word, count = _counts(found)
+        parts.append(np.stack([row + rows, toxic[row + rows], word + words, count], axis=1, dtype=np.int32, casting="unsafe"))
+        vocabularies.append(found.vocabulary)
+        rows, words = rows + chunk.num_rows, words + len(found.vocabulary)
+    entries = np.concatenate(parts)
+    vocabulary = pa.chunked_array(vocabularies, pa.binary()).combine_chunks().dictionary_encode()
+    entries[:, 2] = np.asarray(vocabulary.indices)[entries[:, 2]]
+    return vocabulary.dictionary, entries
+
+
 def fit(labelled: DataFrame, docs: DataFrame) -> Index:
     """The index of labelled examples: ``labelled`` has doc_id and toxic (0 or 1), ``docs`` doc_id and text.
 
@@ -102,33 +182,22 @@ def fit(labelled: DataFrame, docs: DataFrame) -> Index:
     with the least hash of their id are taken, so the model, unlike what it is applied to, is bounded.
     Without any example every score is 0.
     """
-    spark = docs.sparkSession
     picked = labelled.filter("toxic is not null and doc_id is not null").select(F.col("doc_id").alias("id"), F.col("toxic").cast("int").alias("toxic")) \
         .distinct().orderBy(F.xxhash64("id"), "id").limit(MAX_EXAMPLES)
-    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    words = F.regexp_extract_all(lower, F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"), F.lit(0))
-    folder = work_dir(spark, "labelled-words")
-    docs.select(F.col("doc_id").alias("id"), F.col("text").cast("string").alias("text")).filter("text is not null") \
-        .join(F.broadcast(picked), "id").select("id", "toxic", words.alias("words")).write.mode("overwrite").parquet(folder)
-    examples = spark.read.parquet(folder)
-    size, toxic = examples.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    counts = examples.select("id", "toxic", F.explode("words").alias("word")).groupBy("id", "toxic", "word").agg(F.count("*").alias("n"))
-    per_word = counts.groupBy("word").agg(F.count("*").alias("df"), F.sum("toxic").alias("hits"))
-    expected = F.col("df") * (toxic / max(size, 1))
-    chi_square = F.pow(F.col("hits") - expected, 2) / expected
-    space = per_word.filter((F.col("hits") > expected) & (chi_square >= MIN_CHI_SQUARE)).orderBy(chi_square.desc(), "word") \
-        .limit(MAX_WORDS).select("word", "df").collect()
-    number = spark.createDataFrame([(r.word, i) for i, r in enumerate(space)], "word string, number int")
-    entries = counts.join(F.broadcast(number), "word").select("id", "toxic", "number", "n").collect()
-    return Index([r.word for r in space], np.array([r.df for r in space], float), size, toxic, [tuple(r) for r in entries])
+    examples = docs.select(F.col("doc_id").alias("id"), F.col("text").cast("string").alias("text")).filter("text is not null") \
+        .join(F.broadcast(picked), "id").select(F.col("id").cast("string").alias("id"), "toxic", "text").toArrow().sort_by([("id", "ascending"), ("toxic", "ascending"), ("text", "ascending")])
+    toxic = np.asarray(examples.column("toxic"), np.int32)
+    vocabulary, entries = _entries(examples.select(["text"]), toxic)
+    documents = np.bincount(entries[:, 2], minlength=len(vocabulary))
+    return Index(vocabulary, documents, len(toxic), int(toxic.sum()), entries, examples.column("id").to_pylist())
 
 
 def score(docs: DataFrame, index: Index) -> DataFrame:
     """row (a struct of all columns), score (0 to 1), and evidence (the nearest examples) of every row of ``docs``.
 
     The score is the neighbours' vote weighted by cosine, drawn towards the share of toxic examples.
-    A text with none of the index's words, so also an empty one or a null, has no neighbours; its
-    score is the share of toxic examples among those without any of the words.
+    A text with no word of any example, so also an empty one or a null, has no neighbours; its score
+    is the share of toxic examples.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -141,23 +210,24 @@ def score(docs: DataFrame, index: Index) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = sent.value
-        space = pa.array([w.encode() for w in index.words], pa.binary())
         texts = (b.append_column("text", pc.struct_field(b.column("row"), place).cast(pa.string())) for b in batches)
         for chunk in chunks(texts, "text"):
             words = words_of(chunk.column("text"), ALPHANUMERIC)
-            number = np.asarray(pc.fill_null(pc.index_in(words.vocabulary, value_set=space), -1))
-            used = number[words.codes] if len(number) else np.zeros(0, int)
-            at = np.flatnonzero(used >= 0)
-            part = np.searchsorted(at, words.starts)
-            scores, evidence, seen = np.full(chunk.num_rows, index.prior_without), [[] for _ in range(chunk.num_rows)], {}
-            for row in np.flatnonzero(np.diff(part)):
-                own = np.unique(used[at[part[row]:part[row + 1]]], return_counts=True)
-                key = own[0].tobytes() + own[1].tobytes()
-                if key not in seen:
-                    near, cosine = index.nearest(*_unit(*own, index.idf))
-                    vote = ((cosine * index.toxic[near]).sum() + PRIOR_WEIGHT * index.prior) / (cosine.sum() + PRIOR_WEIGHT)
-                    seen[key] = vote, [{"id": str(index.ids[i]), "cosine": c, "toxic": int(index.toxic[i])} for i, c in zip(near[:3], cosine)]
-                scores[row], evidence[row] = seen[key]
+            row, word, count = _counts(words)
+            word = np.asarray(pc.fill_null(pc.index_in(words.vocabulary, value_set=index.words), -1))[word]
+            known = word >= 0
+            weight = (1 + np.log(count)) * np.where(known, index.idf[word] if len(index.idf) else 0, index.idf_unknown)
+            weight /= np.sqrt(np.bincount(row, weight ** 2, chunk.num_rows))[row]
+            row, word, weight = row[known], word[known], weight[known]
+            scores, evidence = np.zeros(chunk.num_rows), []
+            for begin in range(0, chunk.num_rows, TOGETHER):
+                end = min(begin + TOGETHER, chunk.num_rows)
+                part = slice(*np.searchsorted(row, [begin, end]))
+                near, cosine = index.search(row[part] - begin, word[part], weight[part], end - begin)
+                toxic = index.toxic[near] if len(index.toxic) else cosine
+                scores[begin:end] = ((cosine * toxic).sum(axis=1) + PRIOR_WEIGHT * index.prior) / (cosine.sum(axis=1) + PRIOR_WEIGHT)
+                evidence += [[{"id": index.ids[i], "cosine": c, "toxic": int(index.toxic[i])} for i, c in zip(n, x) if c > 0]
+                             for n, x in zip(near[:, :3].tolist(), cosine[:, :3].tolist())]
             yield pa.RecordBatch.from_arrays([chunk.column("row"), pa.array(scores), pa.array(evidence, arrow)], ["row", "score", "evidence"])
 
     return rows.mapInArrow(run, schema)
