@@ -46,6 +46,10 @@ MAX_PARAGRAPHS = 3_000
 CONFIRMED = 0.7
 #: Hash buckets of n-grams.
 BUCKETS = 1 << 14
+#: Comment marks at either end of a line.
+_MARKS = r"(?m)^[ \t]*(?:/\*+|\*+/?|//+|#+|;+|--+|<!--)(?=\s|$)[ \t]*|[ \t]*(?:\*/|-->)[ \t]*\r?$"
+#: A line as long as wrapped ones are that ends within a sentence, and the break after it; the next line isn't blank.
+_WRAPPED = r"(?m)^([^\n]{40,100}(?<![.!?:\s]))[ \t\r]*\n[ \t]*(?=\S)"
 
 
 def with_grams(rows: DataFrame) -> DataFrame:
@@ -58,8 +62,12 @@ def with_grams(rows: DataFrame) -> DataFrame:
 
 
 def paragraphs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """id, at, paragraph: the lines of every text that hold more than white space."""
-    return docs.select(F.col(id_column).alias("id"), F.posexplode(F.split(F.col(text_column).cast("string"), "\n")).alias("at", "paragraph")) \
+    """id, at, paragraph: the paragraphs of every text that hold more than white space, numbered with the blank ones.
+
+    A paragraph is a line, or the lines over which a sentence is wrapped, without comment marks.
+    """
+    text = F.regexp_replace(F.regexp_replace(F.col(text_column).cast("string"), _MARKS, ""), _WRAPPED, "$1 ")
+    return docs.select(F.col(id_column).alias("id"), F.posexplode(F.split(text, "\n")).alias("at", "paragraph")) \
         .filter(F.col("paragraph").rlike(r"\S"))
 
 
