@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontaminate, jaccard_join, licence_scan, line_dedup, mixing, page_text, quality_rules, secret_scan, span_dedup, toxicity
+from tessera.llm import (collocations, decontaminate, jaccard_join, licence_scan, line_dedup, mixing, page_text, quality_rules, secret_scan, simhash,
+                         span_dedup, toxicity)
 from tessera.sources.tables import read_table
 
 
@@ -81,3 +82,14 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     found = page_text.extract(read_table(spark, folder, "pages").select("page_id", "url", "html"))
     return found.select("row.page_id", "row.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the group of documents that fingerprints two bits apart connect."""
+    found = simhash.near_duplicates(read_table(spark, folder, "documents"))
+    return found.select(F.col("id").alias("doc_id"), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), F.col("component").alias("component_id"))
+
+
+def word_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every language's 2,000 phrases whose words most belong together."""
+    return collocations.collocations(read_table(spark, folder, "documents"))

@@ -22,25 +22,32 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 
-def _word_bytes(separators: Iterable[int]) -> np.ndarray:
+def _bytes_but(separators: Iterable[int]) -> np.ndarray:
     out = np.ones(256, dtype=bool)
     out[list(separators)] = False
     return out
 
 
 #: Words are runs of letters and digits; every character beyond ASCII counts as a letter.
-ALPHANUMERIC = _word_bytes([*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
+ALPHANUMERIC = _bytes_but([*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
 #: Words are runs of anything but white space.
-SPACED = _word_bytes([0x20, *range(0x09, 0x0E)])
+SPACED = _bytes_but([0x20, *range(0x09, 0x0E)])
+#: Phrases end at punctuation marks and line breaks; their words are runs of anything else but spaces and tabs.
+PHRASE_ENDS = ~_bytes_but([*b".,;:!?", *range(0x0A, 0x0E)])
+PHRASED = _bytes_but([0x20, 0x09]) & ~PHRASE_ENDS
 
 
 @dataclass
 class Words:
-    """The words of a column: ``codes[starts[i]:starts[i + 1]]`` are those of row i."""
+    """The words of a column: ``codes[starts[i]:starts[i + 1]]`` are those of row i.
+
+    ``follows`` tells of every word whether it stands in the same piece of text as the one before it.
+    """
 
     codes: np.ndarray
     starts: np.ndarray
     vocabulary: pa.BinaryArray
+    follows: np.ndarray
 
 
 def chunks(batches: Iterable[pa.RecordBatch], column: str, limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
@@ -67,10 +74,10 @@ def _offsets(column: pa.Array) -> np.ndarray:
     return np.frombuffer(column.buffers()[1], kind)[column.offset:column.offset + len(column) + 1]
 
 
-def words_of(column: pa.Array, kind: np.ndarray) -> Words:
-    """All words of a text column, A-Z lower-cased; ``kind`` is ALPHANUMERIC or SPACED.
+def words_of(column: pa.Array, kind: np.ndarray, breaks: np.ndarray | None = None) -> Words:
+    """All words of a text column, A-Z lower-cased; ``kind`` is ALPHANUMERIC, SPACED or PHRASED.
 
-    A null or empty text has none.
+    A null or empty text has none.  ``breaks`` marks the bytes that end a piece of text.
     """
     rows = _offsets(column).astype(np.int64)
     data = column.buffers()[2]
@@ -90,4 +97,10 @@ def words_of(column: pa.Array, kind: np.ndarray) -> Words:
     np.cumsum(lengths, out=offsets[1:])
     array = pa.Array.from_buffers(pa.binary(), len(begin), [None, pa.py_buffer(offsets), pa.py_buffer(lower[inside])])
     coded = array.dictionary_encode()
-    return Words(np.asarray(coded.indices), np.searchsorted(begin, rows), coded.dictionary)
+    starts = np.searchsorted(begin, rows)
+    follows = np.ones(len(begin), dtype=bool)
+    if breaks is not None:
+        passed = np.cumsum(breaks[lower], dtype=np.int64)[begin]
+        follows[1:] = passed[1:] == passed[:-1]
+    follows[starts[:-1][starts[:-1] < len(begin)]] = False
+    return Words(np.asarray(coded.indices), starts, coded.dictionary, follows)
