@@ -36,8 +36,9 @@ MAP_BITS = 27
 class Summary:
     """A Misra-Gries summary of hashed phrases, into which the counts of all tasks are merged, in any order.
 
-    Counts are too low by ``lost`` at most.  ``lost`` stays below ``threshold``: before it would not, the
-    capacity grows, and so it always exceeds the counted mass divided by the threshold.
+    Counts are too low by ``lost`` at most.  That stays below half the threshold: before it would not, the
+    capacity grows, and so it always exceeds the counted mass divided by the threshold.  All phrases with
+    ``threshold`` occurrences survive, and none with half as many.
     """
 
     def __init__(self, threshold: int, capacity: int = CAPACITY):
@@ -54,7 +55,7 @@ class Summary:
         keys, counts = self._totals()
         if len(keys) > self.capacity:
             least = int(np.partition(counts, -self.capacity - 1)[-self.capacity - 1])
-            if self.lost + least < self.threshold:
+            if 2 * (self.lost + least) < self.threshold:
                 self.lost += least
                 keys, counts = keys[counts > least], counts[counts > least] - least
             else:
