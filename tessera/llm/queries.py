@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import (collocations, decontaminate, jaccard_join, licence_scan, line_dedup, mixing, page_text, quality_rules, secret_scan, simhash,
-                         span_dedup, toxicity)
+                         span_dedup, token_alignment, toxicity)
 from tessera.sources.tables import read_table
 
 
@@ -93,3 +95,14 @@ def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
 def word_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """Every language's 2,000 phrases whose words most belong together."""
     return collocations.collocations(read_table(spark, folder, "documents"))
+
+
+def token_alignments(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How a byte-level BPE and a sentencepiece model cut every document.
+
+    ``tokenizers`` is the folder of their files; by default the environment variable TOKENIZER_DIR names it.
+    """
+    tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
+    found = token_alignment.align(read_table(spark, folder, "documents"), f"{tokenizers}/byte_bpe_50k.json", f"{tokenizers}/piece_bpe_32k.model")
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
+    return found.select(F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
