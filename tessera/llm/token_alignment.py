@@ -15,6 +15,7 @@ import json
 import re
 from collections.abc import Iterable, Iterator
 from functools import cached_property
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from tessera.llm.words import chunks
 from tessera.session import checkpointed, ship_package
 
 #: Text bytes whose equal words are aligned together.
-TOGETHER = 16 << 20
+TOGETHER = 8 << 20
 #: Pairs of ids whose counts are sent to the workers at once; more are looked up in several passes.
 PAIRS_AT_ONCE = 1 << 23
 #: Documents in a batch of results.
@@ -55,6 +56,19 @@ def gallop(keys: np.ndarray, ends: np.ndarray, start: np.ndarray) -> np.ndarray:
     return low
 
 
+#: How the byte-level BPE cuts a text before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def _bytes_of(name: str) -> bytes:
+    """The bytes that a byte-level BPE writes as ``name``: unprintable ones are the characters from U+0100 on."""
+    return bytes(_BYTES[c] for c in name)
+
+
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_BYTES = {chr(b): b for b in _PRINTABLE} | {chr(0x100 + k): b for k, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
+
 class Tokenizers:
     """A byte-level BPE (the text of its JSON file) and a sentencepiece model (its bytes)."""
 
@@ -66,11 +80,15 @@ class Tokenizers:
 
     @cached_property
     def a(self):
-        from tokenizers import Tokenizer
+        """The byte-level BPE without its special tokens, whose names within a text are ordinary text."""
+        from tiktoken import Encoding
 
-        out = Tokenizer.from_str(self.byte_level)
-        out.encode_special_tokens = True  # their names within a text are ordinary text
-        return out
+        model, split = (json.loads(self.byte_level)[k] for k in ("model", "pre_tokenizer"))
+        merged = [m.replace(" ", "") if isinstance(m, str) else "".join(m) for m in model["merges"]]
+        ids = [model["vocab"][m] for m in merged]
+        if split != split | {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True} or ids != sorted(ids):
+            raise ValueError("the byte-level BPE must split words in the usual way and number its tokens as it merges them")
+        return Encoding("byte-level", pat_str=SPLIT, mergeable_ranks={_bytes_of(n): i for n, i in model["vocab"].items()}, special_tokens={})
 
     @cached_property
     def b(self):
@@ -78,14 +96,28 @@ class Tokenizers:
 
         return SentencePieceProcessor(model_proto=self.model)
 
+    def encode_a(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and where those of each begin."""
+        # No token reaches from a visible ASCII character over a space: up to a word that ends otherwise, words are encoded as one text.
+        ends = [k + 1 for k, w in enumerate(words) if not "!" <= w[-1] <= "~"]
+        texts = ["".join(words[a:b]) for a, b in pairwise([0, *ends, len(words)])]
+        flat = np.concatenate([self.a.encode_to_numpy(t, disallowed_special=()) for t in texts]).astype(np.int64)
+        sizes = [len(w.encode()) for w in words]
+        return flat, np.searchsorted(np.cumsum(np.append(0, self.sizes_a[flat])), np.cumsum([0, *sizes]))
+
+    def encode_b(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = self.b.encode([w[1:] for w in words], num_threads=1)  # it adds the first space itself
+        first = np.cumsum([0, *map(len, ids)])
+        return np.fromiter(chain.from_iterable(ids), np.int64, first[-1]), first
+
     @cached_property
     def bytes_a(self) -> pa.Array:
-        """The bytes of every token of the byte-level BPE, which writes unprintable bytes as characters from U+0100 on."""
-        printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-        others = [b for b in range(256) if b not in printable]
-        byte = {chr(b): b for b in printable} | {chr(0x100 + k): b for k, b in enumerate(others)}
-        names = [self.a.id_to_token(i) or "" for i in range(self.a.get_vocab_size())]
-        return pa.array([bytes(byte[c] for c in n) if all(c in byte for c in n) else n.encode() for n in names], pa.binary())
+        names = {i: n for n, i in json.loads(self.byte_level)["model"]["vocab"].items()}
+        return pa.array([_bytes_of(names.get(i, "")) for i in range(max(names) + 1)], pa.binary())
+
+    @cached_property
+    def sizes_a(self) -> np.ndarray:
+        return np.asarray(pc.binary_length(self.bytes_a)).astype(np.int64)
 
     @cached_property
     def bytes_b(self) -> pa.Array:
@@ -94,9 +126,8 @@ class Tokenizers:
 
     @cached_property
     def cut_words(self) -> bool:
-        """Whether no token reaches over a single space between two words."""
-        split = json.loads(self.byte_level).get("pre_tokenizer") or {}
-        return split.get("type") == "ByteLevel" and split.get("use_regex", True) and not any(re.search(rb"[^ ] ", n) for n in self.bytes_b.to_pylist())
+        """Whether no token reaches over a single space between two words; those of the byte-level BPE never do."""
+        return not any(re.search(rb"[^ ] ", n) for n in self.bytes_b.to_pylist())
 
     @cached_property
     def written(self) -> pa.Array:
@@ -133,16 +164,13 @@ class Aligned:
 
     def _align(self, words: pa.Array) -> None:
         texts = words.cast(pa.large_string()).to_pylist()
-        a = [e.ids for e in self.tokenizers.a.encode_batch_fast(texts, add_special_tokens=False)]
-        b = self.tokenizers.b.encode([t[1:] for t in texts], num_threads=1)  # it adds the first space itself
         self.same = np.ones(len(texts), bool)
         sides = []
-        for ids, names in ((a, self.tokenizers.bytes_a), (b, self.tokenizers.bytes_b)):
-            first = np.cumsum([0, *map(len, ids)])
-            flat = np.fromiter((i for own in ids for i in own), np.int64, first[-1])
+        for encode, names in ((self.tokenizers.encode_a, self.tokenizers.bytes_a), (self.tokenizers.encode_b, self.tokenizers.bytes_b)):
+            flat, first = encode(texts)
             joined = names.take(pa.array(flat)).cast(pa.large_binary())
             ends = np.frombuffer(joined.buffers()[1], np.int64)[:len(flat) + 1] if len(flat) else np.zeros(1, np.int64)
-            read = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(ends[first].copy()), joined.buffers()[2]])
+            read = pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(ends[first].copy()), joined.buffers()[2]])
             self.same &= np.asarray(pc.equal(read, words))
             sides.append((first, flat, np.diff(ends)))
         # Words that a tokenizer changes have no tokens.

@@ -100,7 +100,7 @@ def words_of(column: pa.Array, kind: np.ndarray, breaks: np.ndarray | None = Non
     starts = np.searchsorted(begin, rows)
     follows = np.ones(len(begin), dtype=bool)
     if breaks is not None:
-        passed = np.cumsum(breaks[lower], dtype=np.int64)[begin]
+        passed = np.searchsorted(np.flatnonzero(breaks[lower]), begin)
         follows[1:] = passed[1:] == passed[:-1]
     follows[starts[:-1][starts[:-1] < len(begin)]] = False
     return Words(np.asarray(coded.indices), starts, coded.dictionary, follows)

@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from tessera.llm import token_alignment
 
@@ -21,11 +22,13 @@ def files():
     return f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model"
 
 
-def brute_force(texts, tokenizers):
+def brute_force(texts, tokenizers, byte_level):
+    whole = Tokenizer.from_file(byte_level)
+    whole.encode_special_tokens = True
     names_a, names_b = tokenizers.bytes_a.to_pylist(), tokenizers.bytes_b.to_pylist()
     rows, count = [], Counter()
     for text in texts:
-        a = tokenizers.a.encode(" " + (text or ""), add_special_tokens=False).ids
+        a = whole.encode(" " + (text or ""), add_special_tokens=False).ids
         b = tokenizers.b.encode(text or "")
         ends = [np.cumsum([len(names[i]) for i in ids]).tolist() for ids, names in ((a, names_a), (b, names_b))]
         if not text or any(b"".join(names[i] for i in ids) != (" " + text).encode() for ids, names in ((a, names_a), (b, names_b))):
@@ -49,7 +52,7 @@ def test_alignment_equals_brute_force(spark, files, monkeypatch):
         tokenizers = token_alignment.Tokenizers(a.read(), b.read())
     assert tokenizers.cut_words
     docs = spark.createDataFrame([(i, t, "clash", "clash") for i, t in enumerate(TEXTS)], DOCS).repartition(3)
-    expected = brute_force(TEXTS, tokenizers)
+    expected = brute_force(TEXTS, tokenizers, files[0])
     assert sum(e[0] > 0 for e in expected) > 10
     for at_once in (1 << 23, 60):  # the counts of all pairs at once, then in blocks
         monkeypatch.setattr(token_alignment, "PAIRS_AT_ONCE", at_once)
