@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterable, Iterator
-from functools import cached_property
+from functools import cached_property, lru_cache
 from itertools import chain, pairwise
 
 import numpy as np
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.llm.words import chunks
-from tessera.session import checkpointed, ship_package
+from tessera.session import checkpointed, ship_package, work_dir
 
 #: Text bytes whose equal words are aligned together.
 TOGETHER = 8 << 20
@@ -76,7 +76,7 @@ class Tokenizers:
         self.byte_level, self.model = byte_level, pieces
 
     def __reduce__(self):
-        return Tokenizers, (self.byte_level, self.model)
+        return _loaded, (self.byte_level, self.model)
 
     @cached_property
     def a(self):
@@ -136,6 +136,12 @@ class Tokenizers:
         return pa.array([f"{i}{mark}" for mark in ",|;" for i in range(size)], pa.large_string())
 
 
+@lru_cache(maxsize=1)
+def _loaded(byte_level: str, pieces: bytes) -> Tokenizers:
+    """Read once by every worker."""
+    return Tokenizers(byte_level, pieces)
+
+
 class Aligned:
     """The words of a batch of texts, and how the tokens of every different word align.
 
@@ -199,9 +205,16 @@ class Aligned:
         """The sum of the words' ``values`` in every text."""
         return np.diff(np.append(0, np.cumsum(values[self.words], dtype=np.int64))[self.starts])
 
-    def occurrences(self) -> np.ndarray:
-        """How often every different word stands in texts that are aligned."""
-        return np.bincount(self.words, np.repeat(self.whole, np.diff(self.starts)), len(self.same)).astype(np.int64)
+    def links(self, begin: int, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The different pairs of each of the texts from ``begin`` to ``end``, where they begin, and how often each stands there."""
+        text = np.repeat(np.arange(end - begin), np.diff(self.starts[begin:end + 1]))
+        words = self.words[self.starts[begin]:self.starts[end]]
+        text, words = text[self.whole[begin:end][text]], words[self.whole[begin:end][text]]
+        size = np.diff(self.first)[words]
+        link = np.repeat(self.first[words] - np.cumsum(size) + size, size) + np.arange(size.sum())
+        space = len(self.tokenizers.bytes_a) * len(self.tokenizers.bytes_b)
+        found, times = np.unique(np.repeat(text, size) * space + self.pairs[link], return_counts=True)
+        return found % space, np.searchsorted(found, np.arange(end - begin + 1) * space), times
 
     def groups(self) -> pa.Array:
         """The groups of every text, as ``a1,a2|b1;a3|b2,b3`` in decimal ids; empty if it isn't aligned."""
@@ -227,20 +240,23 @@ def _only(kept: np.ndarray, first: np.ndarray, ids: np.ndarray, sizes: np.ndarra
     return np.append(0, np.cumsum(np.diff(first) * kept)), ids[own], np.cumsum(sizes[own])
 
 
-def _pair_counts(docs: DataFrame, sent) -> DataFrame:
-    """pair, n (how many links of all texts hold it) and best (whether no pair of its second id has more)."""
+def _aligned(docs: DataFrame, tokenizers: Tokenizers) -> DataFrame:
+    """id, COUNTS, groups, and the different pairs of ids that are linked in every text, with their times."""
+    sent = docs.sparkSession.sparkContext.broadcast(tokenizers)
+    schema = T.StructType([docs.schema["id"], *(T.StructField(n, T.LongType()) for n in COUNTS), T.StructField("groups", T.StringType()),
+                           T.StructField("pairs", T.ArrayType(T.LongType())), T.StructField("times", T.ArrayType(T.IntegerType()))])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text", TOGETHER):
             found = Aligned(chunk.column("text"), sent.value)
-            times = np.repeat(found.occurrences(), np.diff(found.first))
-            pairs, same = np.unique(found.pairs[times > 0], return_inverse=True)
-            n = np.bincount(same, times[times > 0], len(pairs)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs, pa.int64()), pa.array(n)], ["pair", "n"])
+            whole = pa.RecordBatch.from_arrays([chunk.column("id"), *(pa.array(found.total(v) * found.whole) for v in found.counts.T), found.groups()], schema.names[:-2])
+            for begin in range(0, len(chunk), ROWS):
+                part = whole.slice(begin, ROWS)
+                pairs, first, times = found.links(begin, begin + len(part))
+                lists = [pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(v, kind)) for v, kind in ((pairs, pa.int64()), (times, pa.int32()))]
+                yield pa.RecordBatch.from_arrays([*part.columns, *lists], schema.names)
 
-    counted = docs.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    second = F.col("pair") % len(sent.value.bytes_b)
-    return counted.withColumn("best", F.col("n") == F.max("n").over(Window.partitionBy(second)))
+    return docs.mapInArrow(run, schema)
 
 
 def align(docs: DataFrame, byte_level: str, pieces: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -248,9 +264,9 @@ def align(docs: DataFrame, byte_level: str, pieces: str, id_column: str = "doc_i
 
     ``byte_level`` is the JSON file of a byte-level BPE (a), ``pieces`` a sentencepiece model (b), both read
     here and sent to the workers.  Both encode the text with a space before it.  Columns: id; n_a, n_b
-    (tokens); n_groups; n_links (pairs of tokens that share bytes); n_best (links whose two ids are linked
-    more often than b's id with any other, ties included); count_sum (how often the ids of each link are
-    linked in all texts, summed); groups, such as ``a1,a2|b1;a3|b2,b3``.
+    (tokens); n_groups; n_links (pairs of tokens that share bytes); groups, such as ``a1,a2|b1;a3|b2,b3``;
+    n_best (links whose two ids are linked as often as b's id with any other); count_sum (how often the ids
+    of each link are linked in all texts, summed).
 
     Null and empty texts, and those of which a tokenizer changes a byte, have no tokens: counts 0 and no groups.
     Every row has its own result, also where ids repeat.
@@ -258,42 +274,42 @@ def align(docs: DataFrame, byte_level: str, pieces: str, id_column: str = "doc_i
     spark = docs.sparkSession
     ship_package(spark)
     with open(byte_level, encoding="utf-8") as a, open(pieces, "rb") as b:
-        sent = spark.sparkContext.broadcast(Tokenizers(a.read(), b.read()))
+        tokenizers = Tokenizers(a.read(), b.read())
     docs = docs.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").cast("string").alias("text"))
-    counts = checkpointed(_pair_counts(docs, sent))
+    rows = _stored(_aligned(docs, tokenizers))
+    linked = rows.select(F.explode(F.arrays_zip("pairs", "times")).alias("link")).groupBy(F.col("link.pairs").alias("pair")).agg(F.sum("link.times").alias("n"))
+    second = F.col("pair") % len(tokenizers.bytes_b)
+    counts = checkpointed(linked.withColumn("best", F.col("n") == F.max("n").over(Window.partitionBy(second))))
     blocks = max(1, -(-counts.count() // PAIRS_AT_ONCE))
-    number = [T.StructField(n, T.LongType()) for n in (*COUNTS, "n_best", "count_sum")]
-    schema = T.StructType([*docs.schema, *number, T.StructField("groups", T.StringType())])
-
-    def add(rows: DataFrame, block: int) -> DataFrame:
-        """``rows`` with the links added whose counts are in the block; the last pass also writes the groups."""
-        own = counts.filter(F.pmod(F.hash("pair"), F.lit(blocks)) == block).toArrow().sort_by("pair")
-        known = spark.sparkContext.broadcast([np.asarray(own.column(c)) for c in ("pair", "n", "best")])
-        last = block == blocks - 1
-
-        def fn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            pair, n, best = known.value
-            for chunk in chunks(batches, "text", TOGETHER):
-                found = Aligned(chunk.column("text"), sent.value)
-                at = np.searchsorted(pair, found.pairs)
-                at[at == len(pair)] = 0
-                here = pair[at] == found.pairs if len(pair) else np.zeros(len(at), bool)
-                at, link = at[here], np.flatnonzero(here)
-                per_link = np.zeros((2, len(here)), np.int64)
-                per_link[:, link] = best[at], n[at]
-                sums = [np.diff(np.append(0, np.cumsum(v))[found.first]) for v in per_link]
-                values = [found.total(v) * found.whole for v in (*found.counts.T, *sums)]
-                for k in (-2, -1):
-                    values[k] = values[k] + np.asarray(chunk.column(schema.names[k - 1]))
-                texts = [pa.nulls(len(chunk), pa.string()), found.groups()] if last else [chunk.column("text"), pa.nulls(len(chunk), pa.string())]
-                out = pa.RecordBatch.from_arrays([chunk.column("id"), texts[0], *map(pa.array, values), texts[1]], schema.names)
-                for begin in range(0, out.num_rows, ROWS):
-                    yield out.slice(begin, ROWS)
-
-        return rows.mapInArrow(fn, schema)
-
-    rows = docs.withColumns({"n_best": F.lit(0).cast("long"), "count_sum": F.lit(0).cast("long")})
+    rows = rows.withColumns({"n_best": F.lit(0).cast("long"), "count_sum": F.lit(0).cast("long")})
     for block in range(blocks):
         # Stored after each pass but the last, so that workers hold the counts of one block.
-        rows = add(rows if block == 0 else checkpointed(rows), block)
-    return rows.drop("text")
+        rows = _with_counts(_stored(rows) if block else rows, counts.filter(F.pmod(F.hash("pair"), F.lit(blocks)) == block))
+    return rows.drop("pairs", "times")
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    folder = work_dir(rows.sparkSession, "aligned")
+    rows.write.mode("overwrite").option("compression", "zstd").parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
+
+
+def _with_counts(rows: DataFrame, counts: DataFrame) -> DataFrame:
+    """``rows`` with the counts (at most PAIRS_AT_ONCE) of their pairs added to n_best and count_sum."""
+    own = counts.toArrow().sort_by("pair")
+    known = rows.sparkSession.sparkContext.broadcast([np.asarray(own.column(c)) for c in ("pair", "n", "best")])
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pair, n, best = known.value
+        for batch in batches:
+            pairs, times = (np.asarray(batch.column(c).flatten()) for c in ("pairs", "times"))
+            at = np.searchsorted(pair, pairs)
+            at[at == len(pair)] = 0
+            times = times * (pair[at] == pairs) if len(pair) else times
+            first = np.append(0, np.cumsum(pc.list_value_length(batch.column("pairs"))))
+            for name, value in (("n_best", best), ("count_sum", n)):
+                sums = np.diff(np.append(0, np.cumsum(value[at] * times, dtype=np.int64) if len(pair) else times)[first])
+                batch = batch.set_column(batch.schema.get_field_index(name), name, pa.array(sums + np.asarray(batch.column(name))))
+            yield batch
+
+    return rows.mapInArrow(run, rows.schema)

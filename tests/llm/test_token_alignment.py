@@ -11,7 +11,7 @@ from tessera.llm import token_alignment
 
 DOCS = "doc_id long, text string, n_a string, groups string"
 TEXTS = ["The quick brown fox, it's 1234 jumping.", " leading and  double   spaces ", "line\n\n next\n  indented\t x\r\n", "日本語 text – ünïcode 🙂 é", "<|endoftext|> <s> </s> <0x41>",
-         "a", " ", "\n", "", None, "the the the the", "The quick brown fox " * 300, "zzzz" * 400, "x   y  z", "ﬁ ½ \u0000 é", "naïve café, déjà vu; don't!"]
+         "a", " ", "\n", "\nword\nword\nNext line.\nAnother,\none",  "", None, "the the the the", "The quick brown fox " * 300, "zzzz" * 400, "x   y  z", "ﬁ ½ \u0000 é", "naïve café, déjà vu; don't!"]
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +44,7 @@ def brute_force(texts, tokenizers, byte_level):
     top = Counter()
     for (_, j), n in count.items():
         top[j] = max(top[j], n)
-    return [(a, b, len(g.split(";")) if g else 0, len(links), sum(count[x] == top[x[1]] for x in links), sum(count[x] for x in links), g) for a, b, g, links in rows]
+    return [(a, b, len(g.split(";")) if g else 0, len(links), g, sum(count[x] == top[x[1]] for x in links), sum(count[x] for x in links)) for a, b, g, links in rows]
 
 
 def test_alignment_equals_brute_force(spark, files, monkeypatch):
