@@ -14,12 +14,12 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.llm.words import ALPHANUMERIC, Words, chunks, words_of
-from tessera.session import ship_package
+from tessera.session import checkpointed, ship_package
 
 #: Labelled rows that a model is fitted on at most, picked by a hash of their id.
 MAX_EXAMPLES = 20_000
@@ -37,66 +37,51 @@ class Index:
     """The labelled examples as a block-max inverted index.
 
     ``words`` and ``idf`` describe the vector space; ``idf`` holds each word's inverse document frequency
-    times its relevance, log2(2 + toxic examples with the word / clean ones with it).  ``ids`` and ``toxic``
-    are the examples.  The postings of word w in block b are ``examples`` and ``weights`` from
-    ``starts[w * blocks + b]`` to the next start, and ``largest[w, b]`` is the largest of those weights.
-    ``prior`` is the share of toxic examples.
+    times its relevance, log2(2 + toxic examples with the word / clean ones with it).  Every block holds up to
+    BLOCK examples: ``ids``, ``toxic``, and a ``word``, ``example`` (its place in the block) and ``weight`` for
+    every word of an example, in the order of words.  ``largest[w, b]`` is the largest weight of word w in block
+    b, whose postings begin at ``starts[b, w]``.  ``prior`` is the share of toxic examples.
     """
 
-    def __init__(self, words: Sequence, documents: np.ndarray, size: int, toxic_size: int, entries: Sequence, ids: Sequence | None = None):
-        """``entries`` has a row of example, toxic, word and count for every word of an example; ``ids`` names the examples, if not by number."""
+    def __init__(self, words: Sequence, documents: np.ndarray, hits: np.ndarray, size: int, toxic_size: int):
+        """``documents`` and ``hits`` are the examples, and the toxic ones, with each word, of ``size`` and ``toxic_size`` in all."""
         self.words = words if isinstance(words, pa.Array) else pa.array(words, pa.binary())
         self.prior = toxic_size / size if size else 0.0
-        example, toxic, word, count = np.asarray(entries, np.int32).reshape(-1, 4).T
-        hits = np.bincount(word[toxic == 1], minlength=len(words))
-        clean = np.bincount(word[toxic == 0], minlength=len(words))
-        self.idf = (np.log((size + 1) / (documents + 1)) + 1) * np.log2(2 + hits / np.maximum(clean, 1))
+        self.idf = (np.log((size + 1) / (documents + 1)) + 1) * np.log2(2 + hits / np.maximum(documents - hits, 1))
         self.idf_unknown = np.log(size + 1) + 1
-        names, first, example = np.unique(example, return_index=True, return_inverse=True)
-        weight = (1 + np.log(count)) * self.idf[word]
-        weight /= np.sqrt(np.bincount(example, weight ** 2, len(names)))[example]
         frequent = np.argsort(-documents, kind="stable")[:FREQUENT]
-        self.column = np.full(len(words), -1, np.int32)
+        self.column = np.full(len(self.words), -1, np.int32)
         self.column[frequent] = np.arange(len(frequent))
-        # Examples with the same leading frequent word lie in the same blocks, which keeps their bounds low.
-        matrix = np.zeros((len(names), len(frequent)), np.float32)
-        often = self.column[word] >= 0
-        matrix[example[often], self.column[word[often]]] = weight[often]
-        order = np.argsort(matrix.argmax(axis=1), kind="stable") if len(frequent) else np.arange(len(names))
-        del matrix, often
-        self.ids = [str(names[i] if ids is None else ids[names[i]]) for i in order]
-        self.toxic = toxic[first][order].astype(float)
-        moved = np.empty(len(order), np.int64)
-        moved[order] = np.arange(len(order))
-        example = moved[example]
-        by_word = np.lexsort((example, word))
-        self.examples, self.weights = example[by_word].astype(np.int32), weight[by_word].astype(np.float32)
-        self._arrange(np.bincount(word, minlength=len(words)))
-
-    def _arrange(self, sizes: np.ndarray) -> None:
-        """Blocks and matrix from the postings, of which every word has as many as ``sizes`` says."""
-        blocks = max(1, -(-len(self.ids) // BLOCK))
-        word = np.repeat(np.arange(len(sizes)), sizes)
-        column = np.repeat(self.column, sizes)
-        often = np.flatnonzero(column >= 0)
-        self.matrix = np.zeros((self.column.max(initial=-1) + 1, len(self.ids)), np.float32)
-        self.matrix[column[often], self.examples[often]] = self.weights[often]
-        cell = word * blocks + self.examples // BLOCK
-        self.starts = np.zeros(len(sizes) * blocks + 1, np.int32)
-        np.cumsum(np.bincount(cell, minlength=len(sizes) * blocks), out=self.starts[1:])
-        self.largest = np.zeros(len(sizes) * blocks, np.float32)
-        np.maximum.at(self.largest, cell, self.weights)
-        self.largest = self.largest.reshape(len(sizes), blocks)
+        self.hold([])
+
+    def hold(self, blocks: Sequence[dict[str, np.ndarray]]) -> Index:
+        """The index with these blocks of examples."""
+        self.blocks = blocks
+        self.ids = np.concatenate([np.zeros(0, object), *(b["ids"] for b in blocks)])
+        self.toxic = np.concatenate([np.zeros(0), *(b["toxic"] for b in blocks)])
+        return self
+
+    def _arrange(self) -> None:
+        """What the search needs beside the postings; every worker derives it."""
+        self.begins = np.cumsum([0, *(len(b["ids"]) for b in self.blocks)])
+        self.starts = np.zeros((len(self.blocks), len(self.words) + 1), np.int32)
+        self.largest = np.zeros((len(self.words), len(self.blocks)), np.float32)
+        self.matrices = []
+        for b, block in enumerate(self.blocks):
+            word = block["word"]
+            np.cumsum(np.bincount(word, minlength=len(self.words)), out=self.starts[b, 1:])
+            np.maximum.at(self.largest[:, b], word, block["weight"])
+            often = np.flatnonzero(self.column[word] >= 0)
+            self.matrices.append(np.zeros((self.column.max(initial=-1) + 1, len(block["ids"])), np.float32))
+            self.matrices[b][self.column[word[often]], block["example"][often]] = block["weight"][often]
 
     def __getstate__(self) -> dict:
         """Only what can't be derived is sent to the workers."""
-        sizes = np.diff(self.starts[::self.largest.shape[1]])
-        return {k: v for k, v in self.__dict__.items() if k not in ("matrix", "starts", "largest")} | {"sizes": sizes}
+        return {k: v for k, v in self.__dict__.items() if k not in ("begins", "starts", "largest", "matrices")}
 
     def __setstate__(self, state: dict) -> None:
-        sizes = state.pop("sizes")
         self.__dict__.update(state)
-        self._arrange(sizes)
+        self._arrange()
 
     def nearest(self, words: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The most similar examples and their cosines, at most NEIGHBOURS, none of cosine 0."""
@@ -109,7 +94,7 @@ class Index:
         ``row`` (rising), ``words`` and ``weights`` are the entries of the rows' unit vectors.
         """
         found, cosine = np.zeros((rows, NEIGHBOURS), np.int64), np.zeros((rows, NEIGHBOURS))
-        if not len(words) or not len(self.ids):
+        if not len(words) or not len(self.blocks):
             return found, cosine
         bound = np.zeros((rows, self.largest.shape[1]))
         own, begin = np.unique(row, return_index=True)
@@ -117,7 +102,7 @@ class Index:
         bound *= 1 + 1e-5  # weights are rounded
         column = self.column[words]
         often = column >= 0
-        queries = np.zeros((rows, len(self.matrix)), np.float32)
+        queries = np.zeros((rows, self.column.max(initial=-1) + 1), np.float32)
         queries[row[often], column[often]] = weights[often]
         rare = row[~often], words[~often], weights[~often]
         best = bound.argmax(axis=1)
@@ -130,26 +115,20 @@ class Index:
                     both = np.hstack([cosine[at], np.take_along_axis(sums, some, 1)])
                     order = np.argsort(-both, axis=1, kind="stable")[:, :NEIGHBOURS]
                     cosine[at] = np.take_along_axis(both, order, 1)
-                    found[at] = np.take_along_axis(np.hstack([found[at], some + b * BLOCK]), order, 1)
+                    found[at] = np.take_along_axis(np.hstack([found[at], some + self.begins[b]]), order, 1)
         return found, cosine
 
     def _cosines(self, queries: np.ndarray, rare: tuple[np.ndarray, ...], at: np.ndarray, b: int) -> np.ndarray:
         """The cosines of the rows ``at`` with all examples of a block."""
-        sums = queries[at] @ self.matrix[:, b * BLOCK:(b + 1) * BLOCK]
+        sums = queries[at] @ self.matrices[b]
         place = np.full(len(queries), -1)
         place[at] = np.arange(len(at))
         row, words, weights = rare
-        cell = words.astype(np.int64) * self.largest.shape[1] + b
-        begin = self.starts[cell]
-        size = np.where(place[row] >= 0, self.starts[cell + 1] - begin, 0)
+        begin = self.starts[b][words]
+        size = np.where(place[row] >= 0, self.starts[b][words + 1] - begin, 0)
         posting = np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())
-        flat = np.repeat(place[row] * sums.shape[1] - b * BLOCK, size) + self.examples[posting]
-        return sums + np.bincount(flat, np.repeat(weights, size) * self.weights[posting], sums.size).reshape(sums.shape)
-
-
-def _unit(words: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    weights = (1 + np.log(counts)) * idf[words]
-    return words, weights / np.sqrt((weights ** 2).sum())
+        flat = np.repeat(place[row] * sums.shape[1], size) + self.blocks[b]["example"][posting]
+        return sums + np.bincount(flat, np.repeat(weights, size) * self.blocks[b]["weight"][posting], sums.size).reshape(sums.shape)
 
 
 def _counts(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -160,19 +139,35 @@ def _counts(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return keys // size, keys % size, count
 
 
-def _entries(texts: pa.Table, toxic: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """All words of the texts, and a row of text, toxic, word and count for every word of a text."""
-    parts, vocabularies, rows, words = [np.zeros((0, 4), np.int32)], [], 0, 0
-    for chunk in chunks(texts.to_batches(), "text"):
+def _vectors(found: Words, index: Index, rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """row, word (-1 if no example has it) and weight in the rows' unit vectors, of all different words of every row."""
+    row, word, count = _counts(found)
+    word = np.asarray(pc.fill_null(pc.index_in(found.vocabulary, value_set=index.words), -1))[word]
+    weight = (1 + np.log(count)) * np.where(word >= 0, index.idf[word] if len(index.idf) else 0, index.idf_unknown)
+    return row, word, weight / np.sqrt(np.bincount(row, weight ** 2, rows))[row]
+
+
+def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """word, documents and hits: how many texts, and how many toxic ones, have the word."""
+    for chunk in chunks(batches, "text"):
         found = words_of(chunk.column("text"), ALPHANUMERIC)
-        row, word, count = _counts(found)
-        parts.append(np.stack([row + rows, toxic[row + rows], word + words, count], axis=1, dtype=np.int32, casting="unsafe"))
-        vocabularies.append(found.vocabulary)
-        rows, words = rows + chunk.num_rows, words + len(found.vocabulary)
-    entries = np.concatenate(parts)
-    vocabulary = pa.chunked_array(vocabularies, pa.binary()).combine_chunks().dictionary_encode()
-    entries[:, 2] = np.asarray(vocabulary.indices)[entries[:, 2]]
-    return vocabulary.dictionary, entries
+        row, word, _ = _counts(found)
+        counts = [np.bincount(word, w, len(found.vocabulary)).astype(np.int64) for w in (None, np.asarray(chunk.column("toxic"))[row])]
+        yield pa.RecordBatch.from_arrays([found.vocabulary, *map(pa.array, counts)], ["word", "documents", "hits"])
+
+
+def _block(examples: pa.Table) -> pa.Table:
+    """The postings of a block's examples."""
+    size = np.asarray(pc.list_value_length(examples.column("word")))
+    word, weight = (np.asarray(examples.column(c).combine_chunks().flatten()) for c in ("word", "weight"))
+    order = np.argsort(word, kind="stable")
+    postings = word[order], np.repeat(np.arange(len(size), dtype=np.int32), size)[order], weight[order]
+    return pa.table({"ids": [examples.column("id").to_pylist()], "toxic": [examples.column("toxic").to_pylist()],
+                     **{k: pa.array([v]) for k, v in zip(("word", "example", "weight"), postings)}}, _BLOCK)
+
+
+_BLOCK = pa.schema([("ids", pa.list_(pa.string())), ("toxic", pa.list_(pa.int32())), ("word", pa.list_(pa.int32())),
+                    ("example", pa.list_(pa.int32())), ("weight", pa.list_(pa.float32()))])
 
 
 def fit(labelled: DataFrame, docs: DataFrame) -> Index:
@@ -180,16 +175,41 @@ def fit(labelled: DataFrame, docs: DataFrame) -> Index:
 
     Rows without a label, an id or a text are left out, and of more than MAX_EXAMPLES rows those
     with the least hash of their id are taken, so the model, unlike what it is applied to, is bounded.
-    Without any example every score is 0.
+    Without any example every score is 0.  Tasks count the words and make the blocks.
     """
+    spark = docs.sparkSession
+    ship_package(spark)
     picked = labelled.filter("toxic is not null and doc_id is not null").select(F.col("doc_id").alias("id"), F.col("toxic").cast("int").alias("toxic")) \
         .distinct().orderBy(F.xxhash64("id"), "id").limit(MAX_EXAMPLES)
-    examples = docs.select(F.col("doc_id").alias("id"), F.col("text").cast("string").alias("text")).filter("text is not null") \
-        .join(F.broadcast(picked), "id").select(F.col("id").cast("string").alias("id"), "toxic", "text").toArrow().sort_by([("id", "ascending"), ("toxic", "ascending"), ("text", "ascending")])
-    toxic = np.asarray(examples.column("toxic"), np.int32)
-    vocabulary, entries = _entries(examples.select(["text"]), toxic)
-    documents = np.bincount(entries[:, 2], minlength=len(vocabulary))
-    return Index(vocabulary, documents, len(toxic), int(toxic.sum()), entries, examples.column("id").to_pylist())
+    examples = checkpointed(docs.select(F.col("doc_id").alias("id"), F.col("text").cast("string").alias("text")).filter("text is not null")
+                            .join(F.broadcast(picked), "id").select(F.col("id").cast("string").alias("id"), "toxic", "text"))
+    size, toxic_size = examples.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    words = examples.mapInArrow(_word_counts, "word binary, documents long, hits long").groupBy("word").agg(
+        F.sum("documents").alias("documents"), F.sum("hits").alias("hits")).toArrow().sort_by("word")
+    index = Index(words.column("word").combine_chunks(), np.asarray(words.column("documents")), np.asarray(words.column("hits")), size, toxic_size)
+    sent = spark.sparkContext.broadcast(index)
+
+    def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = sent.value
+        for chunk in chunks(batches, "text"):
+            row, word, weight = _vectors(words_of(chunk.column("text"), ALPHANUMERIC), index, chunk.num_rows)
+            # The frequent word that weighs most.
+            often = np.flatnonzero(index.column[word] >= 0)
+            often = often[np.lexsort((-weight[often], row[often]))]
+            own, first = np.unique(row[often], return_index=True)
+            lead = np.full(chunk.num_rows, -1, np.int32)
+            lead[own] = index.column[word[often[first]]]
+            starts = pa.array(np.searchsorted(row, np.arange(chunk.num_rows + 1)), pa.int32())
+            lists = [pa.ListArray.from_arrays(starts, pa.array(v, kind)) for v, kind in ((word, pa.int32()), (weight, pa.float32()))]
+            yield pa.RecordBatch.from_arrays([chunk.column("id"), chunk.column("toxic"), pa.array(lead), *lists], ["id", "toxic", "lead", "word", "weight"])
+
+    # Examples with the same leading frequent word lie in the same blocks, which keeps their bounds low.
+    vectors = examples.mapInArrow(weigh, "id string, toxic int, lead int, word array<int>, weight array<float>")
+    number = F.row_number().over(Window.orderBy("lead", "id", "toxic", F.hash("word"))) - 1
+    blocks = vectors.withColumn("block", F.floor(number / BLOCK)).groupBy("block").applyInArrow(
+        _block, "ids array<string>, toxic array<int>, word array<int>, example array<int>, weight array<float>").toArrow()
+    sent.destroy()
+    return index.hold([{c: np.asarray(blocks.column(c)[k].values) for c in blocks.column_names} for k in range(len(blocks))])
 
 
 def score(docs: DataFrame, index: Index) -> DataFrame:
@@ -213,11 +233,8 @@ def score(docs: DataFrame, index: Index) -> DataFrame:
         texts = (b.append_column("text", pc.struct_field(b.column("row"), place).cast(pa.string())) for b in batches)
         for chunk in chunks(texts, "text"):
             words = words_of(chunk.column("text"), ALPHANUMERIC)
-            row, word, count = _counts(words)
-            word = np.asarray(pc.fill_null(pc.index_in(words.vocabulary, value_set=index.words), -1))[word]
+            row, word, weight = _vectors(words, index, chunk.num_rows)
             known = word >= 0
-            weight = (1 + np.log(count)) * np.where(known, index.idf[word] if len(index.idf) else 0, index.idf_unknown)
-            weight /= np.sqrt(np.bincount(row, weight ** 2, chunk.num_rows))[row]
             row, word, weight = row[known], word[known], weight[known]
             scores, evidence = np.zeros(chunk.num_rows), []
             for begin in range(0, chunk.num_rows, TOGETHER):
