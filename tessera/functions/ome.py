@@ -33,6 +33,13 @@ def xml_unescape(s: Column) -> Column:
     return s
 
 
+def xml_escape(s: Column) -> Column:
+    """Text as it stands in an XML attribute."""
+    for ch, ent in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;")):
+        s = F.replace(s, F.lit(ch), F.lit(ent))
+    return s
+
+
 def first_image(xml: Column) -> Column:
     """The text of the first ``Image`` element, or null."""
     return F.nullif(F.regexp_extract(xml, _FIRST_IMAGE, 0), F.lit(""))

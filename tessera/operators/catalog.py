@@ -203,7 +203,7 @@ def organize_groups(files: DataFrame, sheet: DataFrame, root: str = "/lab/conver
     Files are the distinct '.ome.tiff' paths directly in ``root``.  If any
     file is unassigned, has a blank subfolder, two different subfolders, or
     any '.ome.tiff' already sits below a subfolder of root, only the
-    problems are returned (target null) and nothing may be moved.
+    problems are returned (target null, a row for each) and nothing may be moved.
     """
     root = root.rstrip("/")
     paths = files.select("path").distinct().filter(F.col("path").endswith(".ome.tiff"))
@@ -215,12 +215,12 @@ def organize_groups(files: DataFrame, sheet: DataFrame, root: str = "/lab/conver
         F.max(F.when(~is_blank(F.col("subfolder")), F.col("subfolder"))).alias("subfolder"),
     )
     j = direct.join(per_name, "name", "left")
-    problem = (
-        F.when(F.col("_n").isNull(), F.lit("unassigned"))
-        .when(F.col("_n") > 1, F.lit("conflict"))
-        .when(F.col("_blank") == 1, F.lit("blank"))
-    )
-    checked = j.select("path", "name", "subfolder", problem.alias("problem"))
+    problems = F.array_compact(F.array(
+        F.when(F.col("_n").isNull(), F.lit("unassigned")),
+        F.when(F.col("_n") > 1, F.lit("conflict")),
+        F.when(F.col("_blank") == 1, F.lit("blank")),
+    ))
+    checked = j.select("path", "name", "subfolder", F.explode_outer(problems).alias("problem"))
     problems = checked.filter(F.col("problem").isNotNull()).select(
         "path", F.lit(None).cast("string").alias("subfolder"), F.lit(None).cast("string").alias("target"), "problem"
     ).unionByName(

@@ -112,6 +112,12 @@ def grid_cells(grid: DataFrame) -> DataFrame:
     )
 
 
+def with_absent(tiles: DataFrame, grid: DataFrame) -> DataFrame:
+    """``tiles`` and, as zeros, every chunk of ``grid``'s planes that they lack."""
+    absent = grid_cells(grid).join(tiles.select(*KEY), KEY, "left_anti")
+    return tiles.select(*TILE_COLUMNS).unionByName(absent.withColumn("px", F.array_repeat(F.lit(0), F.col("h") * F.col("w"))))
+
+
 def tile_columns(df: DataFrame) -> DataFrame:
     return df.select(*TILE_COLUMNS)
 

@@ -7,6 +7,8 @@ and columns xmin..xmax-1.  Regions are stored one JSON file per region at
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -168,6 +170,38 @@ def crop_grid(boxes: DataFrame, slide_grid: DataFrame, planes: DataFrame, whole:
     )
 
 
+def region_sums(tiles: DataFrame, boxes: DataFrame, slide_grid: DataFrame, positive: int) -> DataFrame:
+    """image_id, region_id, c, total, highest and n_positive (pixels from ``positive`` on) of the chunks' parts inside each box.
+
+    ``tiles`` holds distinct chunks of one plane per channel.  Every chunk meets the list of boxes over it once,
+    so pixels are neither copied for overlapping boxes nor shuffled again.
+    """
+    b = boxes.join(slide_grid.select("image_id", "chunk_h", "chunk_w"), "image_id")
+    for name, low, high, size in (("ty", "ymin", "ymax", "chunk_h"), ("tx", "xmin", "xmax", "chunk_w")):
+        b = b.withColumn(name, F.explode(F.sequence(*(F.floor(at / F.col(size)).cast("int") for at in (F.col(low), F.col(high) - 1)))))
+    over = b.groupBy("image_id", "ty", "tx").agg(F.collect_list(F.struct("region_id", "ymin", "ymax", "xmin", "xmax")).alias("boxes"))
+
+    def fn(batches):
+        for batch in batches:
+            out = []
+            px = batch.column("px")
+            ends, flat = px.offsets.to_numpy(), px.values.to_numpy(zero_copy_only=False)
+            for i, r in enumerate(batch.drop_columns(["px"]).to_pylist()):
+                a = flat[ends[i]:ends[i + 1]].reshape(r["h"], r["w"])
+                for box in r["boxes"]:
+                    y, x = max(box["ymin"] - r["y0"], 0), max(box["xmin"] - r["x0"], 0)
+                    part = a[y:max(box["ymax"] - r["y0"], 0), x:max(box["xmax"] - r["x0"], 0)]
+                    if part.size:
+                        out.append((r["image_id"], box["region_id"], r["c"], int(part.sum(dtype=np.int64)), int(part.max()), int((part >= positive).sum())))
+            names = ["image_id", "region_id", "c", "total", "highest", "n_positive"]
+            types = [pa.string(), pa.string(), pa.int32(), pa.int64(), pa.int32(), pa.int64()]
+            yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(list(zip(*out)) or [[]] * 6, types)], names)
+
+    parts = tiles.select("image_id", "c", "ty", "tx", "y0", "x0", "h", "w", "px").join(over, ["image_id", "ty", "tx"]).mapInArrow(
+        fn, "image_id string, region_id string, c int, total long, highest int, n_positive long")
+    return parts.groupBy("image_id", "region_id", "c").agg(F.sum("total").alias("total"), F.max("highest").alias("highest"), F.sum("n_positive").alias("n_positive"))
+
+
 def region_id_from_index(index: Column) -> Column:
     """'region_' and the index zero-padded to at least three digits."""
     return F.concat(F.lit("region_"), F.format_string("%03d", index))

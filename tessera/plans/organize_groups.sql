@@ -14,9 +14,10 @@ WITH p AS (
          max(CASE WHEN subfolder IS NOT NULL AND regexp_matches(subfolder, '\S') THEN subfolder END) AS subfolder
   FROM group_sheet GROUP BY file_name
 ), checked AS (
-  SELECT d.path, d.name, s.subfolder,
-         CASE WHEN s.name IS NULL THEN 'unassigned' WHEN s.n > 1 THEN 'conflict' WHEN s.blank = 1 THEN 'blank' END AS problem
+  SELECT d.path, d.name, s.subfolder, k.problem
   FROM direct d LEFT JOIN per s ON s.name = d.name
+  LEFT JOIN (VALUES ('unassigned'), ('conflict'), ('blank')) k(problem)
+    ON CASE k.problem WHEN 'unassigned' THEN s.name IS NULL WHEN 'conflict' THEN s.n > 1 ELSE s.blank = 1 END
 ), problems AS (
   SELECT path, CAST(NULL AS VARCHAR) AS subfolder, CAST(NULL AS VARCHAR) AS target, problem FROM checked WHERE problem IS NOT NULL
   UNION ALL
