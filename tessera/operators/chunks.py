@@ -12,6 +12,9 @@ Rules shared by the pixel operators:
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,9 +31,21 @@ def source_id(c: Column, ty: Column, tx: Column) -> Column:
     return c.cast("long") * _C_SHIFT + ty.cast("long") * _TY_SHIFT + tx.cast("long")
 
 
-def distinct_chunks(tiles: DataFrame) -> DataFrame:
-    """One row per chunk key.  Copies are identical, so any copy may be kept."""
-    return tiles.dropDuplicates(KEY)
+def distinct_chunks(tiles: DataFrame, most_broadcast: int = 100_000) -> DataFrame:
+    """One row per chunk key.  Copies are identical, so any copy may be kept.
+
+    Repeated keys are found without reading pixels.  Only their chunks are then shuffled, unless there are more
+    than ``most_broadcast`` such keys.
+    """
+    keys = tiles.groupBy(*KEY).count().filter("count > 1").select(*(F.col(k).alias(f"_{k}") for k in KEY))
+    repeated = keys.limit(most_broadcast + 1).collect()
+    if not repeated:
+        return tiles
+    if len(repeated) > most_broadcast:
+        return tiles.dropDuplicates(KEY)
+    same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_{k}")) for k in KEY))
+    repeated = F.broadcast(tiles.sparkSession.createDataFrame(repeated, keys.schema))
+    return tiles.join(repeated, same, "left_anti").unionByName(tiles.join(repeated, same, "left_semi").dropDuplicates(KEY))
 
 
 def chunk_index(tiles: DataFrame) -> DataFrame:
