@@ -107,19 +107,84 @@ def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              ["image_id", "kind", "node", "ymin", "ymax", "xmin", "xmax", "n_px"])
 
 
+def _located(tiles: DataFrame, sizes: DataFrame, limits: DataFrame) -> DataFrame:
+    return tiles.join(sizes.select("image_id", "size_x"), "image_id").join(limits, "image_id").select(
+        "image_id", "ty", "tx", "y0", "x0", "h", "w", "px", "size_x", "threshold")
+
+
+def _numbered(tiles: DataFrame, sizes: DataFrame, limits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The parts of all chunks as ``_parts`` finds them, and image_id, node, first and number of each part's piece."""
+    found = checkpointed(_located(tiles, sizes, limits).mapInArrow(
+        _parts, "image_id string, kind long, node long, ymin long, ymax long, xmin long, xmax long, n_px long"))
+    node = F.struct("image_id", "node")
+    place = ["image_id", "ymin", "xmin"]
+    links = found.filter("kind = 1").select(*place, node.alias("a")).join(found.filter("kind = 2").select(*place, node.alias("b")), place).select("a", "b")
+    roots = components(links).select(F.col("node.image_id").alias("image_id"), F.col("node.node").alias("node"), F.col("root.node").alias("root"))
+    found = found.filter("kind = 0")
+    pieces = found.join(roots, ["image_id", "node"], "left").select("image_id", "node", F.coalesce("root", "node").alias("first"))
+    number = F.row_number().over(Window.partitionBy("image_id").orderBy("first"))
+    heads = pieces.filter("node = first").select("image_id", "first", number.alias("number"))
+    return found, pieces.join(heads, ["image_id", "first"])
+
+
 def pieces(tiles: DataFrame, sizes: DataFrame, limits: DataFrame) -> DataFrame:
     """image_id, number, ymin, ymax, xmin, xmax (half-open) and n_px of every piece of pixels above its image's threshold.
 
     ``tiles`` holds one plane per image, ``sizes`` its size_x, ``limits`` its threshold.  Pixels that touch by
     side or corner are one piece.  Pieces are numbered from 1 by their first pixel in reading order.
     """
-    rows = tiles.join(sizes.select("image_id", "size_x"), "image_id").join(limits, "image_id").select("image_id", "y0", "x0", "h", "w", "px", "size_x", "threshold")
-    found = checkpointed(rows.mapInArrow(_parts, "image_id string, kind long, node long, ymin long, ymax long, xmin long, xmax long, n_px long"))
-    node = F.struct("image_id", "node")
-    place = ["image_id", "ymin", "xmin"]
-    links = found.filter("kind = 1").select(*place, node.alias("a")).join(found.filter("kind = 2").select(*place, node.alias("b")), place).select("a", "b")
-    roots = components(links).select(F.col("node.image_id").alias("image_id"), F.col("node.node").alias("node"), F.col("root.node").alias("root"))
-    whole = found.filter("kind = 0").join(roots, ["image_id", "node"], "left").groupBy("image_id", F.coalesce("root", "node").alias("first")).agg(
+    found, numbers = _numbered(tiles, sizes, limits)
+    return found.join(numbers, ["image_id", "node"]).groupBy("image_id", "number").agg(
         *(f(c).alias(c) for f, c in ((F.min, "ymin"), (F.max, "ymax"), (F.min, "xmin"), (F.max, "xmax"), (F.sum, "n_px"))))
-    number = F.row_number().over(Window.partitionBy("image_id").orderBy("first"))
-    return whole.select("image_id", number.alias("number"), "ymin", "ymax", "xmin", "xmax", "n_px")
+
+
+_RUNS = "image_id string, ty int, tx int, node array<long>, n array<long>, sum_y array<long>, sum_x array<long>, part array<int>, begin array<int>, end array<int>"
+
+
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of every chunk: its parts with their pixel counts and summed coordinates, and the runs of pixels that each has."""
+    for batch in batches:
+        for r in batch.to_pylist():
+            row, begin, end, part = touching_runs(np.asarray(r["px"]).reshape(r["h"], r["w"]) > r["threshold"])
+            if not len(row):
+                continue
+            heads, own = np.unique(part, return_inverse=True)
+            sums = np.zeros((3, len(heads)), np.int64)
+            n = end - begin
+            for total, values in zip(sums, (n, n * (r["y0"] + row), n * r["x0"] + (begin + end - 1) * n // 2)):
+                np.add.at(total, own, values)
+            node = (r["y0"] + row[heads]) * r["size_x"] + r["x0"] + begin[heads]
+            flat = row * r["w"]
+            arrays = [node, *sums, *(v.astype(np.int32) for v in (own, flat + begin, flat + end))]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([r["image_id"]]), *(pa.array([r[k]], pa.int32()) for k in ("ty", "tx")), *(pa.array([v]) for v in arrays)],
+                ["image_id", "ty", "tx", "node", "n", "sum_y", "sum_x", "part", "begin", "end"])
+
+
+def _sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The summed values of a stain's chunk in every part."""
+    for batch in batches:
+        for r in batch.to_pylist():
+            before = np.concatenate([[0], np.cumsum(np.asarray(r["px"], np.int64))])
+            total = np.zeros(len(r["node"]), np.int64)
+            np.add.at(total, r["part"], before[r["end"]] - before[r["begin"]])
+            same = {k: [r[k]] * len(total) for k in ("image_id", "source_id", "c")}
+            yield pa.RecordBatch.from_arrays([pa.array(same["image_id"]), pa.array(r["node"], pa.int64()), pa.array(same["source_id"]),
+                                              pa.array(same["c"], pa.int32()), pa.array(total)], ["image_id", "node", "source_id", "c", "total"])
+
+
+def measured_pieces(tiles: DataFrame, sizes: DataFrame, limits: DataFrame, stains: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every piece (image_id, number, y, x: its mean pixel, n_px), and every stain's summed values in it.
+
+    The first three tables are as for ``pieces``.  ``stains`` holds chunks on the same grid: image_id, ty, tx,
+    source_id, c and px.  Sums have image_id, number, source_id, c and total; a stain without a chunk at a piece has none.
+    """
+    numbers = checkpointed(_numbered(tiles, sizes, limits)[1])
+    runs = checkpointed(_located(tiles, sizes, limits).mapInArrow(_runs, _RUNS))
+    parts = runs.select("image_id", F.inline(F.arrays_zip("node", "n", "sum_y", "sum_x"))).join(numbers, ["image_id", "node"])
+    n = F.sum("n")
+    found = parts.groupBy("image_id", "number").agg((F.sum("sum_y") / n).alias("y"), (F.sum("sum_x") / n).alias("x"), n.alias("n_px"))
+    at = stains.filter("px is not null").join(runs.select("image_id", "ty", "tx", "node", "part", "begin", "end"), ["image_id", "ty", "tx"])
+    sums = at.select("image_id", "source_id", "c", "px", "node", "part", "begin", "end").mapInArrow(
+        _sums, "image_id string, node long, source_id string, c int, total long")
+    return found, sums.join(numbers, ["image_id", "node"]).groupBy("image_id", "number", "source_id", "c").agg(F.sum("total").alias("total"))
