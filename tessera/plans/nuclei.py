@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import chunks, correct, stats, tissue
+from tessera.operators import chunks, correct, neighbours, stats, tissue
 from tessera.operators import registration as reg
 from tessera.plans.common import Collection
 from tessera.session import checkpointed, work_dir
@@ -67,3 +67,10 @@ def measure_nuclei(spark: SparkSession, root: str, size_px: int = 50, out_root:
     return every.join(sums, ["image_id", "number", "source_id", "c"], "left").select(
         "image_id", F.col("number").cast("long").alias("nucleus"), "y", "x", "n_px", "source_id", "c", "name",
         (F.coalesce("total", F.lit(0)) / F.col("n_px")).alias("mean_value"))
+
+
+def correlate_neighbours(spark: SparkSession, root: str, radius_px: float = 50.0) -> DataFrame:
+    """For every sample, how far each two stains rise and fall together in nuclei at most ``radius_px`` apart."""
+    measured = checkpointed(measure_nuclei(spark, root))
+    cells = measured.select("image_id", "nucleus", "y", "x").distinct()
+    return neighbours.neighbour_correlation(cells, measured.select("image_id", "nucleus", "source_id", "c", F.col("mean_value").alias("value")), radius_px)
