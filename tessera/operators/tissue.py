@@ -70,10 +70,18 @@ def touching_runs(mask: np.ndarray) -> tuple[np.ndarray, ...]:
     return row, begin, end, part
 
 
+def _records(batch: pa.RecordBatch) -> Iterator[dict]:
+    """The rows of a batch, arrays as NumPy ones."""
+    lists = {f.name: batch.column(f.name) for f in batch.schema if pa.types.is_list(f.type)}
+    parts = {name: (column.offsets.to_numpy(), column.values.to_numpy(zero_copy_only=False)) for name, column in lists.items()}
+    for i, row in enumerate(batch.select([n for n in batch.schema.names if n not in lists]).to_pylist()):
+        yield row | {name: values[ends[i]:ends[i + 1]] for name, (ends, values) in parts.items()}
+
+
 def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of every chunk: its parts (kind 0), their pixels at its border (1), and the pixels beyond it that would touch them (2)."""
     for batch in batches:
-        for r in batch.to_pylist():
+        for r in _records(batch):
             h, w = r["h"], r["w"]
             mask = np.asarray(r["px"]).reshape(h, w) > r["threshold"]
             row, begin, end, part = touching_runs(mask)
@@ -108,7 +116,8 @@ def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _located(tiles: DataFrame, sizes: DataFrame, limits: DataFrame) -> DataFrame:
-    return tiles.join(sizes.select("image_id", "size_x"), "image_id").join(limits, "image_id").select(
+    """The chunks that show anything above their image's threshold, with it and the image's width."""
+    return tiles.join(sizes.select("image_id", "size_x"), "image_id").join(limits, "image_id").filter(F.array_max("px") > F.col("threshold")).select(
         "image_id", "ty", "tx", "y0", "x0", "h", "w", "px", "size_x", "threshold")
 
 
@@ -144,7 +153,7 @@ _RUNS = "image_id string, ty int, tx int, node array<long>, n array<long>, sum_y
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of every chunk: its parts with their pixel counts and summed coordinates, and the runs of pixels that each has."""
     for batch in batches:
-        for r in batch.to_pylist():
+        for r in _records(batch):
             row, begin, end, part = touching_runs(np.asarray(r["px"]).reshape(r["h"], r["w"]) > r["threshold"])
             if not len(row):
                 continue
@@ -164,7 +173,7 @@ def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The summed values of a stain's chunk in every part."""
     for batch in batches:
-        for r in batch.to_pylist():
+        for r in _records(batch):
             before = np.concatenate([[0], np.cumsum(np.asarray(r["px"], np.int64))])
             total = np.zeros(len(r["node"]), np.int64)
             np.add.at(total, r["part"], before[r["end"]] - before[r["begin"]])

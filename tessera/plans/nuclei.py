@@ -55,7 +55,7 @@ def measure_nuclei(spark: SparkSession, root: str, size_px: int = 50, out_root:
     plane = correct.zero_filled(chunks.distinct_chunks(tiles))
     opened = correct.correct(tiles, grid, [{"method": "morph_opening", "size_px": size_px}]).select(*key, F.col("px").alias("low"))
     above = plane.join(opened, key).withColumn("px", F.zip_with("px", "low", lambda a, b: a - b)).drop("low")
-    relief = checkpointed(chunks.with_absent(above, grid))
+    relief = checkpointed(chunks.with_absent(above, grid, tiles))
     limits = tissue.thresholds(stats.value_histogram(relief, ["image_id"]))
     found, sums = tissue.measured_pieces(relief, grid, limits, _stain_chunks(col, bases))
     # A stain counts wherever its slide has a chunk, also where it shows nothing.

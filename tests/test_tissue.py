@@ -97,3 +97,11 @@ def test_regions_are_measured_after_background_removal(spark, slides):
             assert (r.n_px, r.max_value) == (part.size, part.max())
             assert abs(r.mean_value - part.mean()) < 1e-9 and abs(r.positive_share - (part >= 10).mean()) < 1e-12
             assert r.area_um2 == (part.size * 0.125 if name == "a" else None) and r.name == ("DAPI" if c == 0 else None)
+
+
+def test_chunks_without_tissue_are_left_out_of_the_search(spark):
+    plane = np.zeros((40, 40), int)
+    plane[3, 3] = 9
+    limits = spark.createDataFrame([("a", 5)], "image_id string, threshold long")
+    sizes = spark.createDataFrame([("a", 40)], "image_id string, size_x int")
+    assert tissue._located(tiles_df(spark, tile_rows("a", plane, 8, 8)), sizes, limits).count() == 1
