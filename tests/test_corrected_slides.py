@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from tessera.operators import catalog, chunks, pyramid
+from tessera.operators import catalog, chunks, clahe, pyramid
 from tessera.plans import correction, io
 
 from helpers import assemble, grid_df, tile_rows, tiles_df
@@ -48,3 +48,10 @@ def test_absent_chunks_of_one_slide_are_made_in_many_tasks(spark):
     full = chunks.with_absent(tiles, grid_df(spark, [("a", 0, 0, 0, 0, 1280, 12, 4, 4)]))
     assert full.count() == 960 and full.select("ty", "tx").distinct().count() == 960
     assert full.filter("px[0] = 0").select(F.spark_partition_id()).distinct().count() > 4
+
+
+def test_absent_chunks_get_no_equalisation_tables(spark):
+    tiles = tiles_df(spark, tile_rows("a", np.arange(6400).reshape(80, 80), 4, 4, drop={(y, x) for y in range(20) for x in range(20)} - {(9, 9)}))
+    params = clahe._plane_params(tiles, grid_df(spark, [("a", 0, 0, 0, 0, 80, 80, 4, 4)]), 8)
+    near = clahe._near_tables(clahe.cell_tables(tiles, params, 0.01, 16), params, tiles)
+    assert {(r.ty, r.tx) for r in near.select("ty", "tx").collect()} == {(9, 9)}
